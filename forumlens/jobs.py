@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlens.operators import contribution, curation, engagement, response, trends
+from forumlens.operators import (
+    contribution, curation, engagement, quality, response, sessions, trends, updates,
+)
 from forumlens.plans.forum import Forum
+from forumlens.session import work_dir
 
 
 # Cleaning job outputs
@@ -226,6 +229,80 @@ def approx_user_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return contribution.approx_user_percentiles(f.curated_questions, f.curated_answers)
 
 
+
+# Data quality
+
+def raw_post_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rule violations per raw table; writes quarantine and clean copies under ``out``.
+
+    The checked versions of each table are written once; the quarantine
+    (offending versions with their rules and copies), the clean copy and the
+    counts are all read from that one pass.
+    """
+    f = Forum(spark, root)
+    out = out or work_dir(spark, "raw_post_validation")
+    counts = None
+    checked = {
+        "questions": quality.question_rules(f.questions),
+        "answers": quality.answer_rules(f.answers, f.questions),
+        "tags": quality.tag_rules(f.tags, f.questions),
+        "post_updates": quality.post_update_rules(f.post_updates, f.questions, f.answers),
+    }
+    for name, df in checked.items():
+        df.write.mode("overwrite").parquet(f"{out}/checked/{name}")
+        split = quality.split_checked(spark.read.parquet(f"{out}/checked/{name}"))
+        split.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
+        split.clean.write.mode("overwrite").parquet(f"{out}/clean/{name}")
+        part = quality.rule_counts(name, spark.read.parquet(f"{out}/quarantine/{name}"))
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
+def quarantine_invalid_answers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every raw answer with its reason; dropped rows to a quarantine table, valid ones to a clean table."""
+    f = Forum(spark, root)
+    out = out or work_dir(spark, "quarantine_invalid_answers")
+    reasons = quality.answer_reasons(f.answers, f.questions)
+    reasons.where(reasons["reason"] != "valid").write.mode("overwrite").parquet(f"{out}/quarantine")
+    reasons.where(reasons["reason"] == "valid").write.mode("overwrite").parquet(f"{out}/clean")
+    return spark.read.parquet(f"{out}/quarantine").unionByName(spark.read.parquet(f"{out}/clean"))
+
+
+def orphan_tags(spark: SparkSession, root: str) -> DataFrame:
+    f = Forum(spark, root)
+    return quality.orphan_tags(f.tags, f.questions)
+
+
+def duplicate_posts(spark: SparkSession, root: str) -> DataFrame:
+    f = Forum(spark, root)
+    return quality.duplicate_posts(f.questions, f.answers)
+
+
+def tag_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.tag_spelling_variants(Forum(spark, root).tags)
+
+
+# Change feed
+
+def latest_post_state(spark: SparkSession, root: str) -> DataFrame:
+    return updates.latest_post_state(Forum(spark, root).post_updates)
+
+
+def merge_post_updates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store curated questions, upsert the change feed into a keyed state table, apply it in place."""
+    from forumlens.plans.maintenance import merge_feed_into_curated, store_curated_questions
+    f = Forum(spark, root)
+    out = out or work_dir(spark, "merge_post_updates")
+    store_curated_questions(f.curated_questions, out)
+    return merge_feed_into_curated(spark, f.post_updates, out)
+
+
+# Sessions
+
+def user_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    f = Forum(spark, root)
+    return sessions.user_activity_sessions(f.questions, f.answers)
+
 __all__ = [name for name, value in dict(globals()).items()
            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]
 
