@@ -9,7 +9,7 @@ checkpoint root (see :func:`forumlens.session.work_dir`) unless given one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumlens.operators import (
     contribution, curation, engagement, quality, response, sessions, trends, updates,
@@ -303,6 +303,95 @@ def user_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
     f = Forum(spark, root)
     return sessions.user_activity_sessions(f.questions, f.answers)
 
+
+# Tag model
+
+def label_sets(spark: SparkSession, root: str) -> DataFrame:
+    """One example per question: its body and the sorted set of its top tags."""
+    from forumlens.ml import tagging
+    return tagging.label_sets(Forum(spark, root).corpus)
+
+
+def normalize_text(spark: SparkSession, root: str) -> DataFrame:
+    from forumlens.ml import tagging
+    return tagging.normalize_text(tagging.label_sets(Forum(spark, root).corpus))
+
+
+def split_dataset(spark: SparkSession, root: str) -> DataFrame:
+    from forumlens.ml import tagging
+    return tagging.split_dataset(tagging.label_sets(Forum(spark, root).corpus))
+
+
+def featurize(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fixed-width features per example, fitted on the train split; the test split is stored once."""
+    from forumlens.ml import tagging
+    from forumlens.plans.tag_model import labelled_docs
+    out = out or work_dir(spark, "featurize")
+    docs = labelled_docs(Forum(spark, root))
+    features, _ = tagging.featurize(docs)
+    features.where(features["split"] == "test").write.mode("overwrite").parquet(f"{out}/test_features")
+    return features
+
+
+def train_tag_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Train the tag model and report held-out quality per split (last round)."""
+    from forumlens.plans.tag_model import train_and_evaluate
+    out = out or work_dir(spark, "train_tag_model")
+    return train_and_evaluate(spark, Forum(spark, root), out).quality
+
+
+def epoch_metrics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validation and test quality after each training round."""
+    from forumlens.plans.tag_model import train_and_evaluate
+    out = out or work_dir(spark, "epoch_metrics")
+    return train_and_evaluate(spark, Forum(spark, root), out).rounds
+
+
+def training_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Loss per tag and iteration of the final round's fits."""
+    from forumlens.plans.tag_model import train_and_evaluate
+    out = out or work_dir(spark, "training_history")
+    return train_and_evaluate(spark, Forum(spark, root), out).history
+
+
+def predict_tags(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Predicted tag sets of every example, from the saved and reloaded model."""
+    from forumlens.ml import tagging
+    from forumlens.plans.tag_model import train_and_evaluate
+    out = out or work_dir(spark, "predict_tags")
+    run = train_and_evaluate(spark, Forum(spark, root), out)
+    loaded = tagging.load_tagger(spark, f"{out}/model")
+    return tagging.predict_tags(loaded, run.docs).select("id", "split", "tags", "predicted")
+
+
+def save_load_tagger(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Test-split predictions before saving and after reloading the model."""
+    from forumlens.ml import tagging
+    from forumlens.plans.tag_model import train_and_evaluate
+    out = out or work_dir(spark, "save_load_tagger")
+    run = train_and_evaluate(spark, Forum(spark, root), out)
+    test = run.docs.where(run.docs["split"] == "test")
+    before = tagging.predict_tags(run.tagger, test).select("id", F.col("predicted").alias("predicted_saved"))
+    before.write.mode("overwrite").parquet(f"{out}/predicted_before_save")
+    tagging.save_tagger(run.tagger, spark, f"{out}/model")
+    loaded = tagging.load_tagger(spark, f"{out}/model")
+    after = tagging.predict_tags(loaded, test).select("id", F.col("predicted").alias("predicted_loaded"))
+    return spark.read.parquet(f"{out}/predicted_before_save").join(after, "id")
+
+
+def label_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per held-out split and top tag: tp, fp, fn, precision, recall, F1 of the title rule."""
+    from forumlens.ml import tagging
+    f = Forum(spark, root)
+    scored = tagging.title_rule_predictions(tagging.label_sets(f.corpus), f.questions, f.top)
+    return tagging.truth_and_prediction_metrics(scored, f.top.select("tag"))
+
+
+def summary_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Micro and macro precision, recall and F1 of the title rule per held-out split."""
+    from forumlens.ml import tagging
+    return tagging.summary_metrics(label_metrics(spark, root))
+
 __all__ = [name for name, value in dict(globals()).items()
            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]
 
