@@ -392,6 +392,42 @@ def summary_metrics(spark: SparkSession, root: str) -> DataFrame:
     from forumlens.ml import tagging
     return tagging.summary_metrics(label_metrics(spark, root))
 
+
+# Pipeline
+
+def _inputs(root: str) -> tuple[str, str, str]:
+    from forumlens.sources.tables import raw_path
+    return raw_path(root, "questions"), raw_path(root, "answers"), raw_path(root, "tags")
+
+
+def read_curated_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store curated questions partitioned by tag (replacing any copy) and read them back."""
+    from forumlens.sources.tables import read_table, write_curated
+    out = out or work_dir(spark, "read_curated_table")
+    write_curated({"questions": Forum(spark, root).curated_questions}, out)
+    return read_table(spark, out, "questions")
+
+
+def forum_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The cleaning job over the Parquet exports under ``root``; returns the written-rows manifest."""
+    from forumlens.plans.etl import run_etl
+    out = out or work_dir(spark, "forum_etl")
+    return run_etl(spark, *_inputs(root), out, fmt="parquet")
+
+
+def run_all_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The cleaning job and every published result in one run; rows written per table."""
+    from forumlens.plans.etl import run_all
+    out = out or work_dir(spark, "run_all_results")
+    return run_all(spark, *_inputs(root), out, fmt="parquet")
+
+
+def query_result_views(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the six results, register them by name and join them in SQL."""
+    from forumlens.plans.etl import query_result_views as run_views
+    out = out or work_dir(spark, "query_result_views")
+    return run_views(spark, *_inputs(root), out, fmt="parquet")
+
 __all__ = [name for name, value in dict(globals()).items()
            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]
 

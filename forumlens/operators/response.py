@@ -13,9 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from forumlens.functions import hours_between, utc_year
-from forumlens.operators.curation import (
-    CURATION_CTES, FIRST_TIMES_CTE, TOP_TAGS_CTE, tagged_valid_answers, with_ctes,
-)
+from forumlens.operators.curation import CURATION_CTES, tagged_valid_answers, with_ctes
 
 MIN_SCORE = 3
 
@@ -113,8 +111,21 @@ SELECT q.tag, q.n_questions, coalesce(a.n_answered, 0) AS n_answered,
 FROM (SELECT tag, count(DISTINCT id) AS n_questions FROM curated_questions GROUP BY tag) q
 LEFT JOIN (SELECT tag, count(*) AS n_answered FROM first_answers GROUP BY tag) a ON a.tag = q.tag""")
 
-__all__ = [
-    "MIN_SCORE", "question_answer_pairs", "first_answers", "answer_speed",
-    "answer_speed_by_year", "unanswered_share_by_tag", "approx_latency_quantiles",
-    "FIRST_TIMES_CTE", "TOP_TAGS_CTE",
-]
+
+
+def first_answers_from_curated(curated_questions: DataFrame, curated_answers: DataFrame,
+                               min_score: int = MIN_SCORE) -> DataFrame:
+    """:func:`first_answers` computed from stored curated tables.
+
+    The question time of a pair is the earliest non-null time of its curated
+    rows; both sides are aggregated to one row per (question id, tag) before
+    they are joined.
+    """
+    asked = (curated_questions.where(F.col("created_at").isNotNull())
+             .groupBy(F.col("id").alias("question_id"), "tag")
+             .agg(F.min("created_at").alias("asked_at")))
+    answered = (curated_answers.where(F.col("score") >= min_score)
+                .groupBy("question_id", "tag").agg(F.min("created_at").alias("answered_at")))
+    return asked.join(answered, ["question_id", "tag"]).select(
+        "question_id", "tag", "asked_at", "answered_at",
+        hours_between("asked_at", "answered_at").alias("answer_hours"))

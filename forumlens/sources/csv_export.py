@@ -7,13 +7,17 @@ header's names (so Spark does not warn about a mismatch) and renames them
 afterwards. Parsing is permissive: a number or time that does not parse
 becomes null and the row stays.
 
+A quoted empty field (``""``) is an empty string and an unquoted empty field
+is a null. Spark turns both into null by default, so quoted empties are read
+as a marker character that never occurs in text and mapped back to ``""``.
+
 A multi-line CSV file cannot be split, so each file is read by one task; large
 exports should arrive as many files in a folder, which the readers accept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from forumlens import schemas
 
@@ -23,8 +27,12 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "mode": "PERMISSIVE",
+    "nullValue": "",
 }
 
+# Stands in for a quoted empty field while parsing (NUL never occurs in text).
+EMPTY_MARKER = "\u0000"
+
 OUR_NAMES = {
     "questions": ["id", "owner_id", "created_at", "closed_at", "score", "title", "body"],
     "answers": ["id", "owner_id", "created_at", "question_id", "score", "body"],
@@ -46,8 +54,11 @@ def read_export_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
           .options(**CSV_OPTIONS)
           .option("ignoreLeadingWhiteSpace", "false")
           .option("ignoreTrailingWhiteSpace", "false")
+          .option("emptyValue", EMPTY_MARKER)
           .csv(path))
-    return df.toDF(*OUR_NAMES[name])
+    restored = [F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c)
+                if isinstance(df.schema[c].dataType, T.StringType) else F.col(c) for c in df.columns]
+    return df.select(*restored).toDF(*OUR_NAMES[name])
 
 
 def read_questions_csv(spark: SparkSession, path: str) -> DataFrame:
