@@ -301,3 +301,6 @@ WITH qv AS (
     UNION ALL SELECT 'post_updates', 'repeated_row', sum(copies - 1) FROM pv WHERE copies > 1
 )
 SELECT table_name, rule, CAST(n AS BIGINT) AS n_rows FROM flags WHERE n > 0"""
+
+STREAM_VALIDATE_ANSWERS_SQL = ("SELECT reason, count(*) AS n_rows FROM ("
+                               + QUARANTINE_INVALID_ANSWERS_SQL + ") GROUP BY reason")

@@ -27,13 +27,18 @@ ANONYMOUS = "NA"
 GAP_SECONDS = 30 * 60
 
 
-def activity_posts(questions: DataFrame, answers: DataFrame) -> DataFrame:
-    """Distinct posts of known users: ``(owner_id, kind, id, created_at)``."""
+def known_posts(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Posts of known users with an id and a time: ``(owner_id, kind, id, created_at)``, repeats kept."""
     def known(df: DataFrame, kind: str) -> DataFrame:
         return (df.where(F.col("id").isNotNull() & F.col("created_at").isNotNull()
                          & F.col("owner_id").isNotNull() & (F.col("owner_id") != ANONYMOUS))
                 .select("owner_id", F.lit(kind).alias("kind"), "id", "created_at"))
-    return known(questions, "question").unionByName(known(answers, "answer")).distinct()
+    return known(questions, "question").unionByName(known(answers, "answer"))
+
+
+def activity_posts(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Distinct posts of known users: ``(owner_id, kind, id, created_at)``."""
+    return known_posts(questions, answers).distinct()
 
 
 def sessionize(posts: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:

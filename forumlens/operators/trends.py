@@ -376,3 +376,20 @@ SELECT tag, time_bucket(INTERVAL 1 DAY, created_at, 'UTC') AS window_start,
        time_bucket(INTERVAL 1 DAY, created_at, 'UTC') + INTERVAL 1 DAY AS window_end,
        count(*) AS n_questions
 FROM curated_questions WHERE created_at IS NOT NULL GROUP BY 1, 2, 3""")
+
+TRENDING_TAGS_SLIDING_SQL = """
+WITH asked AS (
+    SELECT DISTINCT id, time_bucket(INTERVAL 1 DAY, created_at, 'UTC') AS day
+    FROM questions WHERE id IS NOT NULL AND created_at IS NOT NULL
+), windows AS (
+    SELECT DISTINCT a.id, a.day - INTERVAL 1 DAY * r.k AS window_start
+    FROM asked a CROSS JOIN range(0, 7) AS r(k)
+), tagged AS (
+    SELECT DISTINCT question_id AS id, tag FROM tags WHERE tag IS NOT NULL AND tag <> ''
+), counts AS (
+    SELECT w.window_start, t.tag, count(*) AS n_questions
+    FROM windows w JOIN tagged t USING (id) GROUP BY 1, 2
+)
+SELECT window_start, window_start + INTERVAL 7 DAY AS window_end, CAST(rank AS INTEGER) AS rank, tag, n_questions
+FROM (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n_questions DESC, tag) AS rank FROM counts)
+WHERE rank <= 3"""
