@@ -39,6 +39,18 @@ def posts_per_user(curated_questions: DataFrame, curated_answers: DataFrame) ->
         owner_counts(curated_answers, "answer"))
 
 
+def _levels(counts: DataFrame) -> DataFrame:
+    """Histogram of all non-null owners: ``(kind, n_posts, known, n_users)``.
+
+    ``known`` is false for the anonymous owner, whose posts count in the
+    totals but who is not a user. The histogram has fewer than sqrt(2P) + 1
+    rows per kind, so windows over a kind are tiny; no per-kind totals table
+    has to be joined back.
+    """
+    return (counts.groupBy("kind", "n_posts", (F.col("owner_id") != ANONYMOUS).alias("known"))
+            .agg(F.count(F.lit(1)).alias("n_users")))
+
+
 def activity_histogram(counts: DataFrame) -> DataFrame:
     """Per kind and activity level: known users with it and the posts they wrote."""
     return (counts.where(F.col("owner_id") != ANONYMOUS)
@@ -47,7 +59,7 @@ def activity_histogram(counts: DataFrame) -> DataFrame:
 
 
 def _grid_ranges(histogram: DataFrame, grid: int) -> DataFrame:
-    """The histogram with the range [lo, hi] of grid points each level owns."""
+    """The histogram with the range [_lo, _hi] of grid points each level owns."""
     by_level = Window.partitionBy("kind").orderBy("n_posts").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("kind")
@@ -72,36 +84,46 @@ def percentile_breakpoints(histogram: DataFrame, grid: int = GRID) -> DataFrame:
     return ranges.select("kind", "n_posts", (F.col("_lo") * 100.0 / grid).alias("percentile"))
 
 
+def _shares(counts: DataFrame) -> DataFrame:
+    """Known levels with ``fraction``: posts by known users at or above the level / all posts."""
+    levels = _levels(counts).withColumn("_posts", F.col("n_posts") * F.col("n_users"))
+    from_top = Window.partitionBy("kind").orderBy(F.desc("n_posts"), F.desc("known")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    known_posts = F.when(F.col("known"), F.col("_posts")).otherwise(F.lit(0))
+    return (levels.withColumn("_total", F.sum("_posts").over(Window.partitionBy("kind")))
+            .withColumn("_written", F.sum(known_posts).over(from_top))
+            .where(F.col("known"))
+            .withColumn("fraction", F.col("_written") / F.col("_total"))
+            .select("kind", "n_posts", "n_users", "fraction"))
+
+
 def cumulative_share(counts: DataFrame) -> DataFrame:
     """Share of all posts (anonymous included) written by known users at or above each level."""
-    totals = counts.groupBy("kind").agg(F.sum("n_posts").alias("_total"))
-    histogram = activity_histogram(counts)
-    from_top = Window.partitionBy("kind").orderBy(F.desc("n_posts")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    running = histogram.withColumn("_written", F.sum("total_posts").over(from_top))
-    return (running.join(totals, "kind")
-            .select("kind", "n_posts", (F.col("_written") / F.col("_total")).alias("fraction")))
+    return _shares(counts).select("kind", "n_posts", "fraction")
 
 
 def user_percentiles(counts: DataFrame, kind: str, grid: int = GRID, method: str = "exact") -> DataFrame:
     """Result table for one kind: ``(percentile, fraction_of_<kind>s_created, n_posts)``.
 
-    Joins the breakpoints (lowest percentile per activity level) to the
-    cumulative share: "users from this percentile up have at least n_posts
-    posts and wrote this fraction of all posts". ``method="approx"`` takes the
-    grid from a quantile sketch instead of the exact histogram.
+    "Users from this percentile up have at least n_posts posts and wrote this
+    fraction of all posts". In exact mode the breakpoints and the shares come
+    from the same small histogram in one pass (no join). ``method="approx"``
+    takes the grid from a quantile sketch and joins it to the shares on the
+    activity level.
     """
     counts = counts.where(F.col("kind") == kind)
+    label = f"fraction_of_{KINDS[kind]}_created"
+    shares = _shares(counts)
     if method == "exact":
-        points = percentile_breakpoints(activity_histogram(counts), grid)
-    elif method == "approx":
+        ranges = _grid_ranges(shares, grid).where(F.col("_lo") <= F.col("_hi"))
+        return ranges.select((F.col("_lo") * 100.0 / grid).alias("percentile"),
+                             F.col("fraction").alias(label), "n_posts")
+    if method == "approx":
         points = (approx_activity_quantiles(counts, grid)
-                  .groupBy("kind", "n_posts").agg(F.min("percentile").alias("percentile")))
-    else:
-        raise ValueError(f"unknown method {method!r}")
-    share = cumulative_share(counts)
-    return (points.join(share, ["kind", "n_posts"])
-            .select("percentile", F.col("fraction").alias(f"fraction_of_{KINDS[kind]}_created"), "n_posts"))
+                  .groupBy("n_posts").agg(F.min("percentile").alias("percentile")))
+        return (points.join(shares.select("n_posts", "fraction"), "n_posts")
+                .select("percentile", F.col("fraction").alias(label), "n_posts"))
+    raise ValueError(f"unknown method {method!r}")
 
 
 def approx_activity_quantiles(counts: DataFrame, grid: int = GRID, accuracy: int = 10000) -> DataFrame:
