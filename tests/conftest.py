@@ -1,20 +1,9 @@
-import math
-import os
-import datetime
 import tempfile
 
-import duckdb
 import pytest
 
 from forumlens.session import build_session
 
-TABLES = ["questions", "answers", "tags", "post_updates", "trend_coefficients"]
-
-
-def data_dir(name: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -26,33 +15,3 @@ def spark():
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="forumlens-test-"))
     yield session
-
-
-def duck(root: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
-    return con
-
-
-def norm(value):
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
-    if isinstance(value, datetime.datetime):
-        if value.tzinfo:
-            value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-        return value
-    if isinstance(value, list):
-        return tuple(norm(v) for v in value)
-    return value
-
-
-def rows(records) -> list[tuple]:
-    """Rows as comparable, sorted tuples (floats rounded, times in naive UTC)."""
-    out = [tuple(norm(v) for v in r) for r in records]
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
-
-
-def spark_rows(df) -> list[tuple]:
-    return rows(df.collect())
