@@ -39,6 +39,16 @@ def posts_per_user(curated_questions: DataFrame, curated_answers: DataFrame) ->
         owner_counts(curated_answers, "answer"))
 
 
+def known_users(df: DataFrame, anonymous: str = ANONYMOUS) -> DataFrame:
+    """Rows of known owners: the anonymous owner and (three-valued logic) null owners drop out."""
+    return df.where(F.col("owner_id") != anonymous)
+
+
+def total_posts(counts: DataFrame) -> DataFrame:
+    """Posts per kind over all non-null owners, the anonymous owner included: ``(kind, total_posts)``."""
+    return counts.groupBy("kind").agg(F.sum("n_posts").alias("total_posts"))
+
+
 def _levels(counts: DataFrame) -> DataFrame:
     """Histogram of all non-null owners: ``(kind, n_posts, known, n_users)``.
 
@@ -53,7 +63,7 @@ def _levels(counts: DataFrame) -> DataFrame:
 
 def activity_histogram(counts: DataFrame) -> DataFrame:
     """Per kind and activity level: known users with it and the posts they wrote."""
-    return (counts.where(F.col("owner_id") != ANONYMOUS)
+    return (known_users(counts)
             .groupBy("kind", "n_posts").agg(F.count(F.lit(1)).alias("n_users"))
             .select("kind", "n_posts", "n_users", (F.col("n_posts") * F.col("n_users")).alias("total_posts")))
 
@@ -133,7 +143,7 @@ def approx_activity_quantiles(counts: DataFrame, grid: int = GRID, accuracy: int
     points follow the sketch (the very top point returns the maximum).
     """
     fractions = [i / grid for i in range(1, grid)]
-    sketch = (counts.where(F.col("owner_id") != ANONYMOUS).groupBy("kind")
+    sketch = (known_users(counts).groupBy("kind")
               .agg(F.percentile_approx("n_posts", fractions, accuracy).alias("_q")))
     return sketch.select("kind", F.posexplode("_q").alias("_pos", "n_posts")).select(
         "kind", ((F.col("_pos") + 1) * 100.0 / grid).alias("percentile"), F.col("n_posts").cast("long"))

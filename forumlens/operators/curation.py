@@ -39,11 +39,28 @@ def top_tags(tags: DataFrame, n: int = TOP_N) -> DataFrame:
     return best.select("tag", "n_rows", rank.alias("rank"))
 
 
+def project_posts(posts: DataFrame, keep_body: bool = False) -> DataFrame:
+    """Drop title, closing time and (unless ``keep_body``) body from raw posts."""
+    keep = [c for c in posts.columns if c not in ("title", "closed_at", "body")]
+    return posts.select(*keep, *(["body"] if keep_body and "body" in posts.columns else []))
+
+
+def filter_tags(tags: DataFrame, keep: list[str]) -> DataFrame:
+    """Tags rows whose tag is in ``keep`` (exact, case-sensitive; null never matches).
+
+    For a literal list the filter is pushed into the Parquet scan.
+    """
+    return tags.where(F.col("tag").isin(list(keep)))
+
+
+def restrict_to_top_tags(df: DataFrame, top: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``tag`` is in the top-tag table (broadcast: at most n rows)."""
+    return df.join(F.broadcast(top.select("tag")), "tag", "left_semi")
+
+
 def top_tag_rows(tags: DataFrame, top: DataFrame) -> DataFrame:
     """Tags rows whose tag is a top tag: ``(question_id, tag)``, repeats kept."""
-    return (tags.select("question_id", "tag")
-            .join(F.broadcast(top.select("tag")), "tag", "left_semi")
-            .select("question_id", "tag"))
+    return restrict_to_top_tags(tags.select("question_id", "tag"), top).select("question_id", "tag")
 
 
 def question_first_times(questions: DataFrame) -> DataFrame:
@@ -75,7 +92,7 @@ def valid_answers(answers: DataFrame, questions: DataFrame) -> DataFrame:
 def curated_questions(questions: DataFrame, tag_rows: DataFrame) -> DataFrame:
     """One row per questions row and top-tag row of that id; repeats multiply."""
     tagged = tag_rows.select(F.col("question_id").alias("id"), "tag")
-    return (questions.select("id", "owner_id", "created_at", "score")
+    return (project_posts(questions).select("id", "owner_id", "created_at", "score")
             .join(tagged, "id")
             .select("id", "owner_id", "created_at", "score", "tag"))
 

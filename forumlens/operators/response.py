@@ -32,6 +32,11 @@ def question_answer_pairs(curated_questions: DataFrame, curated_answers: DataFra
         "question_id", "tag", "asked_at", "answered_at", "score")
 
 
+def qualifying_answers(answers: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
+    """Answers scoring at least ``min_score``; a null score never qualifies."""
+    return answers.where(F.col("score") >= min_score)
+
+
 def first_answers(questions: DataFrame, answers: DataFrame, tag_rows: DataFrame,
                   min_score: int = MIN_SCORE) -> DataFrame:
     """Per question and top tag: first good answer time and hours it took.
@@ -39,8 +44,7 @@ def first_answers(questions: DataFrame, answers: DataFrame, tag_rows: DataFrame,
     ``(question_id, tag, asked_at, answered_at, answer_hours)``; pairs without
     a good answer are absent. Ties at the earliest instant give one row.
     """
-    good = answers.where(F.col("score") >= min_score)
-    tagged = tagged_valid_answers(good, questions, tag_rows)
+    tagged = tagged_valid_answers(qualifying_answers(answers, min_score), questions, tag_rows)
     earliest = tagged.groupBy("question_id", "tag").agg(
         F.min("asked_at").alias("asked_at"), F.min("created_at").alias("answered_at"))
     return earliest.select("question_id", "tag", "asked_at", "answered_at",
@@ -124,7 +128,7 @@ def first_answers_from_curated(curated_questions: DataFrame, curated_answers: Da
     asked = (curated_questions.where(F.col("created_at").isNotNull())
              .groupBy(F.col("id").alias("question_id"), "tag")
              .agg(F.min("created_at").alias("asked_at")))
-    answered = (curated_answers.where(F.col("score") >= min_score)
+    answered = (qualifying_answers(curated_answers, min_score)
                 .groupBy("question_id", "tag").agg(F.min("created_at").alias("answered_at")))
     return asked.join(answered, ["question_id", "tag"]).select(
         "question_id", "tag", "asked_at", "answered_at",

@@ -17,11 +17,20 @@ from forumlens.operators.curation import CURATION_CTES, FIRST_TIMES_CTE, with_ct
 TOP_N = 10
 
 
-def _top_by_total(counts: DataFrame, n: int) -> DataFrame:
+def calendar_parts(posts: DataFrame, ts: str = "created_at") -> DataFrame:
+    """Adds the UTC ``year`` and ``month`` of a timestamp column (null for a null time)."""
+    return posts.withColumn("year", utc_year(ts)).withColumn("month", utc_month(ts))
+
+
+def top_tags_by_total(counts: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The ``n`` tags with the largest summed ``n_questions`` (ties by tag ascending): ``(tag)``."""
     totals = counts.groupBy("tag").agg(F.sum("n_questions").alias("_total"))
     return totals.orderBy(F.desc("_total"), F.asc("tag")).limit(n).select("tag")
 
 
+_top_by_total = top_tags_by_total
+
+
 def top_tags_by_year(curated_questions: DataFrame, n: int = TOP_N) -> DataFrame:
     """Curated question rows per year for the ``n`` tags with most rows overall.
 

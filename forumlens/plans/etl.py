@@ -45,22 +45,35 @@ def run_etl(spark: SparkSession, questions: str, answers: str, tags: str, out: s
     return manifest(spark, out)
 
 
+# Order in which each published result is written (the others are unordered).
+RESULT_ORDER = {
+    "top_tags_by_year": [F.desc("year"), F.desc("n_questions")],
+    "monthly_tag_usage": [F.asc("tag"), F.asc("year"), F.asc("month")],
+    "question_user_percentiles": [F.desc("percentile")],
+    "answer_user_percentiles": [F.desc("percentile")],
+}
+
+
+def order_result(df: DataFrame, name: str) -> DataFrame:
+    """Sort a result table the way its readers expect, once, just before it is written."""
+    order = RESULT_ORDER.get(name)
+    return df.orderBy(*order) if order else df
+
+
 def results_from_curated(curated_q: DataFrame, curated_a: DataFrame) -> dict[str, DataFrame]:
     """The six published results, each in the order its consumers read it."""
     first = response.first_answers_from_curated(curated_q, curated_a)
     q_counts = contribution.owner_counts(curated_q, "question")
     a_counts = contribution.owner_counts(curated_a, "answer")
-    return {
+    results = {
         "answer_speed": response.answer_speed(first),
         "engagement_by_tag": engagement.engagement_by_tag(curated_q, curated_a),
-        "top_tags_by_year": trends.top_tags_by_year(curated_q).orderBy(
-            F.desc("year"), F.desc("n_questions")),
-        "monthly_tag_usage": trends.monthly_tag_usage(curated_q).orderBy("tag", "year", "month"),
-        "question_user_percentiles": contribution.user_percentiles(q_counts, "question").orderBy(
-            F.desc("percentile")),
-        "answer_user_percentiles": contribution.user_percentiles(a_counts, "answer").orderBy(
-            F.desc("percentile")),
+        "top_tags_by_year": trends.top_tags_by_year(curated_q),
+        "monthly_tag_usage": trends.monthly_tag_usage(curated_q),
+        "question_user_percentiles": contribution.user_percentiles(q_counts, "question"),
+        "answer_user_percentiles": contribution.user_percentiles(a_counts, "answer"),
     }
+    return {name: order_result(df, name) for name, df in results.items()}
 
 
 def publish_results(spark: SparkSession, curated_root: str, out: str) -> None:
