@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from forumlens.functions import utc_date, utc_month, utc_year
+from forumlens.functions import utc_month, utc_year
 from forumlens.operators.curation import CURATION_CTES, FIRST_TIMES_CTE, with_ctes
 
 TOP_N = 10
@@ -28,8 +28,6 @@ def top_tags_by_total(counts: DataFrame, n: int = TOP_N) -> DataFrame:
     return totals.orderBy(F.desc("_total"), F.asc("tag")).limit(n).select("tag")
 
 
-_top_by_total = top_tags_by_total
-
 
 def top_tags_by_year(curated_questions: DataFrame, n: int = TOP_N) -> DataFrame:
     """Curated question rows per year for the ``n`` tags with most rows overall.
@@ -39,7 +37,7 @@ def top_tags_by_year(curated_questions: DataFrame, n: int = TOP_N) -> DataFrame:
     """
     counts = (curated_questions.groupBy("tag", utc_year("created_at").alias("year"))
               .agg(F.count(F.lit(1)).alias("n_questions")))
-    return counts.join(F.broadcast(_top_by_total(counts, n)), "tag", "left_semi")
+    return counts.join(F.broadcast(top_tags_by_total(counts, n)), "tag", "left_semi")
 
 
 def monthly_tag_usage(curated_questions: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -47,7 +45,7 @@ def monthly_tag_usage(curated_questions: DataFrame, n: int = TOP_N) -> DataFrame
     counts = (curated_questions.groupBy("tag", utc_year("created_at").alias("year"),
                                         utc_month("created_at").alias("month"))
               .agg(F.count(F.lit(1)).alias("n_questions")))
-    return counts.join(F.broadcast(_top_by_total(counts, n)), "tag", "left_semi")
+    return counts.join(F.broadcast(top_tags_by_total(counts, n)), "tag", "left_semi")
 
 
 def seasonal_profile(monthly: DataFrame) -> DataFrame:

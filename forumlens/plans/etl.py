@@ -45,19 +45,22 @@ def run_etl(spark: SparkSession, questions: str, answers: str, tags: str, out: s
     return manifest(spark, out)
 
 
-# Order in which each published result is written (the others are unordered).
+# Order in which each published result is written, as (column, descending);
+# the other results are unordered.
 RESULT_ORDER = {
-    "top_tags_by_year": [F.desc("year"), F.desc("n_questions")],
-    "monthly_tag_usage": [F.asc("tag"), F.asc("year"), F.asc("month")],
-    "question_user_percentiles": [F.desc("percentile")],
-    "answer_user_percentiles": [F.desc("percentile")],
+    "top_tags_by_year": [("year", True), ("n_questions", True)],
+    "monthly_tag_usage": [("tag", False), ("year", False), ("month", False)],
+    "question_user_percentiles": [("percentile", True)],
+    "answer_user_percentiles": [("percentile", True)],
 }
 
 
 def order_result(df: DataFrame, name: str) -> DataFrame:
     """Sort a result table the way its readers expect, once, just before it is written."""
     order = RESULT_ORDER.get(name)
-    return df.orderBy(*order) if order else df
+    if not order:
+        return df
+    return df.orderBy(*[F.desc(c) if descending else F.asc(c) for c, descending in order])
 
 
 def results_from_curated(curated_q: DataFrame, curated_a: DataFrame) -> dict[str, DataFrame]:

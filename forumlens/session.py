@@ -9,7 +9,6 @@ below ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,13 +71,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     base = checkpoint_root(spark).rstrip("/")
     return f"{base}/forumlens/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_parent(path: str) -> None:
-    """Create the parent of a local output path; remote stores need none."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(path.replace("file:", "", 1)) or ".", exist_ok=True)
