@@ -1,49 +1,156 @@
 """Curating exports that arrive in batches, with restarts between them.
 
-Each arriving batch of questions, answers and tags is stored under its batch
-id (``store/raw/<table>/batch=<id>``); storing a batch again replaces that
-folder, so a restart that replays a batch neither loses nor repeats rows.
-After each batch the curated tables are recomputed from everything stored:
-the top tags can change with any batch, and an answer can arrive before its
-question, so a row's curated status is only known against the whole input.
-The recomputation reads only the stored raw tables and overwrites the
-curated folders, which no plan reads from while they are written.
+Layout under ``store``::
+
+    raw/<table>/batch=<id>/      each arriving batch of questions, answers, tags
+    state/tag_counts/batch=<id>/ rows per tag in that batch (a few rows per tag)
+    state/top/                   the top tags the stored curated tables were built with
+    curated/<table>/             curated questions, answers and corpus, partitioned by tag
+
+Storing a batch again replaces its folders, so a restart that replays a batch
+neither loses nor repeats rows.
+
+After a batch only the affected question ids are recomputed. A curated row
+depends on its question's rows, its answers, its tag rows and whether each
+of its tags is a top tag, so the affected ids are the questions of the batch,
+the parents of its answers, the questions of its tag rows, and every question
+carrying a tag that entered or left the top set. Those ids are curated again
+from all stored raw rows of those ids; the stored rows of every other id are
+kept as they are (one anti-join), and the union replaces the stored table.
+The top tags come from the per-batch tag counts, which are tiny.
+
+The new contents are materialised with a reliable ``checkpoint()`` before they
+overwrite the stored tables. If a stored table is incomplete (no ``_SUCCESS``
+marker, e.g. the first batch or a write cut short), everything is rebuilt from
+the stored raw batches instead.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from forumlens import schemas
-from forumlens.plans.etl import curate_and_write
-from forumlens.sources.tables import read_table
+from forumlens.operators import curation
+from forumlens.session import checkpoint_root
+from forumlens.sources.tables import read_table, write_partitioned_by_tag
 
 RAW_TABLES = ("questions", "answers", "tags")
+CURATED_TABLES = ("questions", "answers", "corpus")
+TAG_COUNTS = schemas.struct(("tag", schemas.S), ("n_rows", schemas.L))
+TOP = schemas.struct(("tag", schemas.S), ("n_rows", schemas.L), ("rank", schemas.I))
+
+
+def _is_local(path: str) -> bool:
+    return "://" not in path or path.startswith("file:")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    if _is_local(path):
+        return os.path.exists(path.replace("file:", "", 1))
+    try:
+        spark.read.text(path).limit(0).collect()
+        return True
+    except Exception:
+        return False
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    return _exists(spark, f"{path}/_SUCCESS")
+
+
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    if _exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
 
 def store_batch(batch: dict[str, DataFrame], store: str, batch_id: str) -> None:
-    """Store one arriving batch of raw tables under ``batch_id`` (idempotent)."""
+    """Store one arriving batch of raw tables and its tag counts under ``batch_id`` (idempotent)."""
     for name in RAW_TABLES:
         batch[name].write.mode("overwrite").parquet(f"{store}/raw/{name}/batch={batch_id}")
+    counts = (batch["tags"].where(F.col("tag").isNotNull() & (F.col("tag") != ""))
+              .groupBy("tag").agg(F.count(F.lit(1)).alias("n_rows")))
+    counts.write.mode("overwrite").parquet(f"{store}/state/tag_counts/batch={batch_id}")
 
 
 def stored_raw(spark: SparkSession, store: str, name: str) -> DataFrame:
-    path = f"{store}/raw/{name}"
-    if ("://" not in path) and not os.path.isdir(path):
-        return spark.createDataFrame([], schemas.RAW[name])
-    return spark.read.schema(schemas.RAW[name]).parquet(path)
+    return _read(spark, f"{store}/raw/{name}", schemas.RAW[name]).select(*schemas.RAW[name].names)
+
+
+def current_top(spark: SparkSession, store: str, n: int = curation.TOP_N) -> DataFrame:
+    """Top tags over every stored batch, from the per-batch tag counts: ``(tag, n_rows, rank)``."""
+    counts = (_read(spark, f"{store}/state/tag_counts", TAG_COUNTS)
+              .groupBy("tag").agg(F.sum("n_rows").alias("n_rows")))
+    best = counts.orderBy(F.desc("n_rows"), F.asc("tag")).limit(n)
+    rank = F.row_number().over(Window.orderBy(F.desc("n_rows"), F.asc("tag")))
+    return best.select("tag", "n_rows", rank.alias("rank"))
+
+
+def _curate_ids(spark: SparkSession, store: str, top: DataFrame, ids: DataFrame | None) -> dict[str, DataFrame]:
+    """Curated tables from the stored raw rows of ``ids`` (all ids when ``None``)."""
+    q, a, t = (stored_raw(spark, store, name) for name in RAW_TABLES)
+    if ids is not None:
+        q = q.join(ids.withColumnRenamed("_qid", "id"), "id", "left_semi")
+        a = a.join(ids.withColumnRenamed("_qid", "question_id"), "question_id", "left_semi")
+        t = t.join(ids.withColumnRenamed("_qid", "question_id"), "question_id", "left_semi")
+    rows = curation.top_tag_rows(t, top)
+    return {"questions": curation.curated_questions(q, rows),
+            "answers": curation.curated_answers(a, q, rows),
+            "corpus": curation.tagged_corpus(q, rows)}
+
+
+def _touched_ids(spark: SparkSession, store: str, batch_id: str,
+                 old_top: DataFrame, new_top: DataFrame) -> DataFrame:
+    """Question ids whose curated rows may change with this batch: ``(_qid)``."""
+    before, after = old_top.select("tag"), new_top.select("tag")
+    changed = before.subtract(after).unionByName(after.subtract(before))
+    moved = stored_raw(spark, store, "tags").join(F.broadcast(changed), "tag", "left_semi")
+    arrived = {name: _read(spark, f"{store}/raw/{name}/batch={batch_id}", schemas.RAW[name])
+               for name in RAW_TABLES}
+    ids = (arrived["questions"].select(F.col("id").alias("_qid"))
+           .unionByName(arrived["answers"].select(F.col("question_id").alias("_qid")))
+           .unionByName(arrived["tags"].select(F.col("question_id").alias("_qid")))
+           .unionByName(moved.select(F.col("question_id").alias("_qid"))))
+    return ids.where(F.col("_qid").isNotNull()).distinct()
+
+
+def _replace(spark: SparkSession, store: str, tables: dict[str, DataFrame]) -> None:
+    checkpoint_root(spark)
+    for name, df in tables.items():
+        write_partitioned_by_tag(df.checkpoint(eager=True), f"{store}/curated/{name}")
+
 
+def refresh_curated(spark: SparkSession, store: str, batch_id: str | None = None,
+                    n: int = curation.TOP_N) -> None:
+    """Bring the stored curated tables up to date with every stored batch.
 
-def refresh_curated(spark: SparkSession, store: str) -> None:
-    """Recompute the curated tables from every stored batch."""
-    q, a, t = (stored_raw(spark, store, n) for n in RAW_TABLES)
-    curate_and_write(q, a, t, f"{store}/curated")
+    With ``batch_id`` only the ids that batch touches are recomputed; without
+    it (or when a stored table is incomplete) everything is rebuilt.
+    """
+    new_top = current_top(spark, store, n)
+    complete = all(_complete(spark, f"{store}/curated/{name}") for name in CURATED_TABLES) \
+        and _complete(spark, f"{store}/state/top")
+    if batch_id is None or not complete:
+        _replace(spark, store, _curate_ids(spark, store, new_top, None))
+    else:
+        old_top = spark.read.schema(TOP).parquet(f"{store}/state/top")
+        touched = _touched_ids(spark, store, batch_id, old_top, new_top).checkpoint(eager=True)
+        fresh = _curate_ids(spark, store, new_top, touched)
+        keys = {"questions": "id", "answers": "question_id", "corpus": "id"}
+        merged = {}
+        for name in CURATED_TABLES:
+            kept = read_table(spark, f"{store}/curated", name).join(
+                touched.withColumnRenamed("_qid", keys[name]), keys[name], "left_anti")
+            merged[name] = kept.unionByName(fresh[name])
+        _replace(spark, store, merged)
+    new_top.write.mode("overwrite").parquet(f"{store}/state/top")
 
 
-def apply_batch(spark: SparkSession, batch: dict[str, DataFrame], store: str, batch_id: str) -> DataFrame:
-    """Store a batch, refresh the curated tables, and return the stored curated answers."""
+def apply_batch(spark: SparkSession, batch: dict[str, DataFrame], store: str, batch_id: str,
+                n: int = curation.TOP_N) -> DataFrame:
+    """Store a batch, bring the curated tables up to date, and return the stored curated answers."""
     store_batch(batch, store, batch_id)
-    refresh_curated(spark, store)
+    refresh_curated(spark, store, batch_id, n)
     return read_table(spark, f"{store}/curated", "answers")
