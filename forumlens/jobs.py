@@ -66,6 +66,11 @@ def answer_speed_by_year(spark: SparkSession, root: str) -> DataFrame:
     return response.answer_speed_by_year(Forum(spark, root).first_answers)
 
 
+def answer_speed_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Mean hours to the first good answer per top tag and UTC hour asked."""
+    return response.answer_speed_by_hour(Forum(spark, root).first_answers)
+
+
 def unanswered_share_by_tag(spark: SparkSession, root: str) -> DataFrame:
     f = Forum(spark, root)
     return response.unanswered_share_by_tag(f.curated_questions, f.first_answers)
@@ -99,6 +104,11 @@ def top_answerers_by_tag(spark: SparkSession, root: str) -> DataFrame:
     return engagement.top_answerers_by_tag(Forum(spark, root).curated_answers)
 
 
+def answerer_retention_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Known answerers per top tag and year, and the share who answer the tag again next year."""
+    return engagement.answerer_retention_by_year(Forum(spark, root).curated_answers)
+
+
 def top_questions_by_tag(spark: SparkSession, root: str) -> DataFrame:
     return engagement.top_questions_by_tag(Forum(spark, root).curated_questions)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from forumlens.functions import utc_year
 from forumlens.operators.curation import CURATION_CTES, with_ctes
 
 ANONYMOUS = "NA"
@@ -96,6 +97,26 @@ def closure_rate_by_tag(curated_questions: DataFrame, questions: DataFrame) -> D
                     "avg_hours_to_close"))
 
 
+def answerer_retention_by_year(curated_answers: DataFrame) -> DataFrame:
+    """Per tag and UTC year: known answerers, and how many of them answer the tag again next year.
+
+    ``(tag, year, n_answerers, n_returning, retention)``. Answerers are first
+    reduced to distinct (tag, year, owner) rows (partial aggregation keeps the
+    hot account to one row per task), then matched to the next year with an
+    equi-join on (tag, owner, year), never by pairing users.
+    """
+    active = (curated_answers
+              .where(F.col("owner_id").isNotNull() & (F.col("owner_id") != ANONYMOUS)
+                     & F.col("created_at").isNotNull())
+              .select("tag", utc_year("created_at").alias("year"), "owner_id").distinct())
+    later = active.select("tag", "owner_id", (F.col("year") - 1).alias("year"),
+                          F.lit(1).alias("_back"))
+    joined = active.join(later, ["tag", "owner_id", "year"], "left")
+    return (joined.groupBy("tag", "year")
+            .agg(F.count(F.lit(1)).alias("n_answerers"), F.count("_back").alias("n_returning"))
+            .withColumn("retention", F.col("n_returning") / F.col("n_answerers")))
+
+
 # Reference SQL (DuckDB).
 
 QUESTION_STATS_BY_TAG_SQL = with_ctes(*CURATION_CTES, body="""
@@ -146,3 +167,15 @@ FROM (SELECT DISTINCT tag, id FROM curated_questions) c
 JOIN (SELECT id, min(created_at) AS created, min(closed_at) AS closed
       FROM questions WHERE id IS NOT NULL GROUP BY id) p USING (id)
 GROUP BY tag""")
+
+ANSWERER_RETENTION_BY_YEAR_SQL = with_ctes(*CURATION_CTES, body="""
+SELECT a.tag, a.year, count(*) AS n_answerers, count(b.owner_id) AS n_returning,
+       count(b.owner_id) / count(*) AS retention
+FROM (SELECT DISTINCT tag, CAST(year(created_at AT TIME ZONE 'UTC') AS INTEGER) AS year, owner_id
+      FROM curated_answers
+      WHERE owner_id IS NOT NULL AND owner_id <> 'NA' AND created_at IS NOT NULL) a
+LEFT JOIN (SELECT DISTINCT tag, CAST(year(created_at AT TIME ZONE 'UTC') AS INTEGER) AS year, owner_id
+           FROM curated_answers
+           WHERE owner_id IS NOT NULL AND owner_id <> 'NA' AND created_at IS NOT NULL) b
+  ON b.tag = a.tag AND b.owner_id = a.owner_id AND b.year = a.year + 1
+GROUP BY a.tag, a.year""")

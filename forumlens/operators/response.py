@@ -63,6 +63,18 @@ def answer_speed_by_year(first: DataFrame) -> DataFrame:
                  F.avg("answer_hours").alias("avg_answer_hours")))
 
 
+def answer_speed_by_hour(first: DataFrame) -> DataFrame:
+    """Mean hours to the first good answer per tag and UTC hour of the day the question was asked.
+
+    ``(tag, hour, n_questions, avg_answer_hours)``: when in the day a question
+    gets the quickest help.
+    """
+    hour = (F.floor(F.unix_seconds("asked_at") / 3600) % 24).cast("int")
+    return (first.groupBy("tag", hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_questions"),
+                 F.avg("answer_hours").alias("avg_answer_hours")))
+
+
 def unanswered_share_by_tag(curated_questions: DataFrame, first: DataFrame) -> DataFrame:
     """Per tag: distinct questions, those with a first good answer, and the unanswered share."""
     asked = curated_questions.groupBy("tag").agg(F.countDistinct("id").alias("n_questions"))
@@ -133,3 +145,8 @@ def first_answers_from_curated(curated_questions: DataFrame, curated_answers: Da
     return asked.join(answered, ["question_id", "tag"]).select(
         "question_id", "tag", "asked_at", "answered_at",
         hours_between("asked_at", "answered_at").alias("answer_hours"))
+
+ANSWER_SPEED_BY_HOUR_SQL = with_ctes(*RESPONSE_CTES, body="""
+SELECT tag, CAST(hour(asked_at AT TIME ZONE 'UTC') AS INTEGER) AS hour,
+       count(*) AS n_questions, avg(answer_hours) AS avg_answer_hours
+FROM first_answers GROUP BY 1, 2""")
