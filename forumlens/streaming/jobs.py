@@ -14,9 +14,11 @@ run and stored, so micro-batches do not recompute them.
 
 No watermark drops late rows: the reports must count every row however late
 it arrives. The stateful aggregations keep one row per (tag, month) or (tag,
-day), which the calendar bounds. State that grows with the data (first
-answers per question, distinct posts) is reduced inside each micro-batch and
-kept in the sink tables instead of Spark's state store.
+day), which the calendar bounds. The first answer of each (question, tag)
+is kept by a custom stateful operator (``applyInPandasWithState``) in the
+checkpointed state store. Posts and window pairs for the session and
+sliding-window reports are de-duplicated inside each micro-batch and stored
+per batch; those reports are computed when read.
 """
 
 from __future__ import annotations
@@ -107,10 +109,39 @@ def stream_daily_tag_counts(spark: SparkSession, questions_path: str, tags: Data
     return spark.read.parquet(f"{out}/result")
 
 
-# First answers: per-question minimums, merged on read.
+# First answers: per-(question, tag) state in the state store, per-tag deltas out.
 
-FIRST_SCHEMA = schemas.struct(("question_id", schemas.S), ("tag", schemas.S),
-                              ("asked_at", schemas.TS), ("answered_at", schemas.TS))
+DELTA_SCHEMA = "tag string, d_seconds long, d_count long"
+FIRST_STATE_SCHEMA = "asked_s long, answered_s long"
+SPEED_PARTS = schemas.struct(("tag", schemas.S), ("d_seconds", schemas.L), ("d_count", schemas.L))
+
+
+def _first_answer_deltas(key, frames, state):
+    """Keep the earliest good answer of one (question, tag); emit how the tag's totals change.
+
+    State: the question time and the current first answer time (epoch
+    seconds). When a batch brings an earlier answer, the old contribution is
+    withdrawn and the new one added, so the per-tag sums stay exact integers.
+    """
+    import pandas as pd
+
+    asked = answered = None
+    if state.exists:
+        asked, answered = state.get
+    for frame in frames:
+        if frame.empty:
+            continue
+        low = int(frame["answered_s"].min())
+        if asked is None:
+            asked = int(frame["asked_s"].min())
+        if answered is None or low < answered:
+            old = answered
+            answered = low
+            rows = [(key[1], answered - asked, 1)]
+            if old is not None:
+                rows.append((key[1], -(old - asked), -1))
+            state.update((asked, answered))
+            yield pd.DataFrame(rows, columns=["tag", "d_seconds", "d_count"])
 
 
 def stream_answer_speed(spark: SparkSession, answers_path: str, questions: DataFrame, tags: DataFrame,
@@ -118,38 +149,41 @@ def stream_answer_speed(spark: SparkSession, answers_path: str, questions: DataF
                         max_files_per_trigger: int = 1) -> DataFrame:
     """Answers stream in; mean hours to the first good answer per top tag stays current.
 
-    Each micro-batch contributes per-(question, tag) minimum answer times,
-    stored under its batch id; the current first answer is the minimum over
-    all stored batches, so an answer arriving after a later answer of the
-    same question still becomes its first. ``out/result`` is rewritten after
-    every batch.
+    A late answer earlier than the stored first answer of its question
+    replaces it. The per-(question, tag) first answers live in the checkpointed
+    state store (one small entry per answered pair); each micro-batch adds only
+    its per-tag changes to ``out/speed_parts``, and ``out/result`` is the
+    per-tag sum of those parts, so a batch costs in proportion to its size.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     rows = _store(curation.top_tag_rows(tags, curation.top_tags(tags)), f"{out}/static/top_tag_rows")
     first = _store(curation.question_first_times(questions), f"{out}/static/question_times")
     good = (stream_table(spark, answers_path, "answers", max_files_per_trigger)
             .where(F.col("score") >= min_score).select("created_at", "question_id"))
     valid = good.join(first, (good["question_id"] == first["id"])
                       & (first["first_asked_at"] < good["created_at"]))
-    tagged = (valid.select("question_id", "created_at", F.col("first_asked_at").alias("asked_at"))
+    tagged = (valid.select("question_id", F.unix_seconds("first_asked_at").alias("asked_s"),
+                           F.unix_seconds("created_at").alias("answered_s"))
               .join(rows, "question_id"))
-    firsts_path = f"{out}/first_answers"
+    deltas = tagged.groupBy("question_id", "tag").applyInPandasWithState(
+        _first_answer_deltas, DELTA_SCHEMA, FIRST_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        mins = batch.groupBy("question_id", "tag").agg(
-            F.min("asked_at").alias("asked_at"), F.min("created_at").alias("answered_at"))
-        mins.write.mode("overwrite").parquet(f"{firsts_path}/batch={batch_id}")
+        (batch.groupBy("tag").agg(F.sum("d_seconds").alias("d_seconds"), F.sum("d_count").alias("d_count"))
+         .write.mode("overwrite").parquet(f"{out}/speed_parts/batch={batch_id}"))
         read_answer_speed(batch.sparkSession, out).write.mode("overwrite").parquet(f"{out}/result")
 
-    drain(tagged, f"{out}/checkpoint", sink)
+    drain(deltas, f"{out}/checkpoint", sink)
     return spark.read.schema(schemas.RESULTS["answer_speed"]).parquet(f"{out}/result")
 
 
 def read_answer_speed(spark: SparkSession, out: str) -> DataFrame:
-    stored = _read_batches(spark, f"{out}/first_answers", FIRST_SCHEMA)
-    firsts = stored.groupBy("question_id", "tag").agg(
-        F.min("asked_at").alias("asked_at"), F.min("answered_at").alias("answered_at"))
-    hours = (F.unix_seconds("answered_at") - F.unix_seconds("asked_at")) / 3600.0
-    return response.answer_speed(firsts.select("tag", hours.alias("answer_hours")))
+    """Per-tag mean hours from the stored per-batch parts: ``(tag, avg_answer_hours)``."""
+    parts = _read_batches(spark, f"{out}/speed_parts", SPEED_PARTS)
+    totals = parts.groupBy("tag").agg(F.sum("d_seconds").alias("_s"), F.sum("d_count").alias("_n"))
+    return totals.where(F.col("_n") > 0).select(
+        "tag", (F.col("_s") / F.col("_n") / 3600.0).alias("avg_answer_hours"))
 
 
 # Change feed upsert into a keyed table.
