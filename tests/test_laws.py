@@ -191,3 +191,36 @@ def test_percentile_grid_matches_brute_force(spark):
             v = ordered[math.ceil(i * n / 10000) - 1]
             want.setdefault(v, i / 100)
         assert got == set(want.items())
+
+
+def test_valid_answers_is_idempotent(spark):
+    f = Forum(spark, data_dir("odd"))
+    once = jobs.valid_answers(spark, data_dir("odd"))
+    from forumlens.operators import curation
+    assert spark_rows(curation.valid_answers(once, f.questions)) == spark_rows(once)
+
+
+def test_monthly_counts_sum_to_yearly(spark):
+    root = data_dir("odd")
+    monthly = jobs.monthly_tag_usage(spark, root).groupBy("tag", "year").agg(F.sum("n_questions").alias("n"))
+    yearly = jobs.top_tags_by_year(spark, root).withColumnRenamed("n_questions", "n")
+    assert spark_rows(monthly) == spark_rows(yearly)
+
+
+def test_shares_fall_with_activity_and_stay_below_one(spark):
+    rows = jobs.cumulative_share(spark, data_dir("odd")).collect()
+    for kind in ("question", "answer"):
+        ordered = sorted((r.n_posts, r.fraction) for r in rows if r.kind == kind)
+        assert all(a[1] >= b[1] for a, b in zip(ordered, ordered[1:]))
+        assert all(0 < fr < 1 for _, fr in ordered)
+
+
+def test_splits_are_disjoint_complete_and_stable(spark):
+    root = data_dir("sf0.01")
+    first = {r.id: r.split for r in jobs.split_dataset(spark, root).collect()}
+    again = {r.id: r.split for r in jobs.split_dataset(spark, root).collect()}
+    ids = {r.id for r in jobs.label_sets(spark, root).collect()}
+    assert first == again and set(first) == ids
+    assert set(first.values()) == {"train", "validation", "test"}
+    shares = {s: sum(1 for v in first.values() if v == s) / len(first) for s in ("train", "validation", "test")}
+    assert 0.6 < shares["train"] < 0.85 and shares["test"] > 0.1
