@@ -3,7 +3,8 @@
 Layout under a table root ``out``::
 
     out/curated_questions/   curated questions, partitioned by tag
-    out/post_state/          latest state per post id (the change feed, merged)
+    out/post_state/          latest state per post id (the change feed, merged),
+                             partitioned by a hash bucket of the post id
 
 Applying a feed first merges it into ``post_state`` with the idempotent
 "preferred latest change" maximum, then rewrites curated questions from the
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumlens import schemas
 from forumlens.operators import updates
@@ -45,19 +46,46 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+BUCKETS = 64
+
+
+def state_bucket(post_id: F.Column | str, buckets: int = BUCKETS) -> F.Column:
+    """Storage bucket of a post id (stable across runs and engines' partitioning)."""
+    return F.pmod(F.xxhash64(F.col(post_id) if isinstance(post_id, str) else post_id), F.lit(buckets))
+
+
 def read_states(spark: SparkSession, out: str) -> DataFrame:
+    """The stored post states (one row per post id)."""
     path = f"{out}/post_state"
     if _exists(spark, path):
-        return spark.read.schema(STATE_SCHEMA).parquet(path)
+        return spark.read.parquet(path).select(*STATE_SCHEMA.names)
     return spark.createDataFrame([], STATE_SCHEMA)
 
 
-def upsert_states(spark: SparkSession, changes: DataFrame, out: str) -> DataFrame:
-    """Merge ``changes`` into ``out/post_state``; an older change never replaces a newer one."""
+def upsert_states(spark: SparkSession, changes: DataFrame, out: str, buckets: int = BUCKETS) -> DataFrame:
+    """Merge ``changes`` into ``out/post_state``; an older change never replaces a newer one.
+
+    The table is partitioned by a hash bucket of the post id. Only the
+    buckets the changes touch are read (partition pruning) and rewritten
+    (dynamic partition overwrite), so a batch costs in proportion to the
+    buckets it touches rather than to the whole table.
+    """
     checkpoint_root(spark)
-    merged = updates.merge_states(read_states(spark, out), changes).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(f"{out}/post_state")
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{out}/post_state")
+    path = f"{out}/post_state"
+    latest = updates.latest_post_state(changes).withColumn("bucket", state_bucket("post_id", buckets))
+    latest = latest.checkpoint(eager=True)
+    touched = latest.select("bucket").distinct()
+    if _exists(spark, path):
+        stored = (spark.read.parquet(path).join(F.broadcast(touched), "bucket", "left_semi")
+                  .select(*STATE_SCHEMA.names))
+    else:
+        stored = spark.createDataFrame([], STATE_SCHEMA)
+    merged = (updates.merge_states(stored, latest.select(*STATE_SCHEMA.names))
+              .withColumn("bucket", state_bucket("post_id", buckets))
+              .checkpoint(eager=True))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+    return read_states(spark, out)
 
 
 def merge_feed_into_curated(spark: SparkSession, changes: DataFrame, out: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from forumlens import schemas
 from forumlens.functions import utc_month, utc_year
 from forumlens.operators import curation, quality, response, sessions, trends
-from forumlens.plans.maintenance import STATE_SCHEMA, upsert_states
+from forumlens.plans.maintenance import read_states, upsert_states
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -197,7 +197,7 @@ def stream_post_updates_upsert(spark: SparkSession, updates_path: str, out: str,
         upsert_states(batch.sparkSession, batch, out)
 
     drain(feed, f"{out}/checkpoint", sink)
-    return _read_batches(spark, f"{out}/post_state", STATE_SCHEMA)
+    return read_states(spark, out)
 
 
 # Sliding-window trends, sessions and validation: stored per batch, reported on read.
