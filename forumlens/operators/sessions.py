@@ -2,16 +2,18 @@
 
 A plain ``Window.partitionBy(owner)`` would put every post of the system
 account (a tenth of all answers) into one task. Sessions are instead found
-in two levels:
-
-1. per owner and UTC day, consecutive posts more than ``gap`` apart start a
-   new session; each (owner, day) group is one task's slice, so a hot owner
-   is spread over as many tasks as it has active days;
-2. the days are stitched per owner from one summary row per (owner, day):
-   the first post of a day starts a session only if it is more than ``gap``
-   after the owner's last post of an earlier day, and a post without a start
-   in its own day belongs to the latest start of the days before. An owner
-   has at most one summary row per calendar day of the forum's history.
+with windows whose partitions are bounded by the calendar, not by the data:
+
+1. posts at the same instant of one owner are collapsed into one row with a
+   count (partial aggregation), so a partition never holds repeated instants;
+2. within each owner and UTC hour, a post more than ``gap`` after the
+   previous one starts a new session; such a partition holds at most 3,600
+   distinct seconds;
+3. the hours are stitched per owner from one summary row per active hour:
+   the first post of an hour starts a session only if it is more than
+   ``gap`` after the owner's last post of an earlier hour, and a post without
+   a start in its own hour belongs to the latest start of the hours before.
+   An owner has at most one summary row per hour of the forum's history.
 
 The result is aggregated per (owner, session start) with partial
 aggregation.
@@ -21,10 +23,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from forumlens.functions import utc_date
-
 ANONYMOUS = "NA"
 GAP_SECONDS = 30 * 60
+SLOT_SECONDS = 3600
 
 
 def known_posts(questions: DataFrame, answers: DataFrame) -> DataFrame:
@@ -48,37 +49,38 @@ def sessionize(posts: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     starts a new session; a gap of exactly ``gap_seconds`` does not.
     """
     t = F.unix_seconds("created_at")
-    p = posts.select("owner_id", "created_at", utc_date("created_at").alias("_day"))
+    p = (posts.groupBy("owner_id", "created_at").agg(F.count(F.lit(1)).alias("_n"))
+         .withColumn("_slot", F.floor(F.unix_seconds("created_at") / SLOT_SECONDS)))
 
-    in_day = Window.partitionBy("owner_id", "_day").orderBy("created_at")
-    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag("created_at").over(in_day)
-    starts_in_day = prev.isNotNull() & (t - F.unix_seconds(prev) > gap_seconds)
-    p = p.withColumn("_start_here", F.when(starts_in_day, F.col("created_at")))
-    p = p.withColumn("_day_start", F.max("_start_here").over(so_far))
+    in_slot = Window.partitionBy("owner_id", "_slot").orderBy("created_at")
+    so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag("created_at").over(in_slot)
+    starts_here = prev.isNotNull() & (t - F.unix_seconds(prev) > gap_seconds)
+    p = p.withColumn("_start_here", F.when(starts_here, F.col("created_at")))
+    p = p.withColumn("_slot_start", F.max("_start_here").over(so_far))
 
-    days = p.groupBy("owner_id", "_day").agg(
+    slots = p.groupBy("owner_id", "_slot").agg(
         F.min("created_at").alias("_first"), F.max("created_at").alias("_last"),
-        F.max("_start_here").alias("_last_start_in_day"))
-    by_day = Window.partitionBy("owner_id").orderBy("_day")
-    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("_last").over(by_day)
-    opens_day = prev_last.isNull() | (F.unix_seconds("_first") - F.unix_seconds(prev_last) > gap_seconds)
-    # Latest session start strictly before this day: a start inside an earlier
-    # day, or the first post of an earlier day that opened a session.
-    days = days.withColumn("_opens", opens_day)
-    days = days.withColumn("_day_latest_start", F.greatest(
-        F.col("_last_start_in_day"), F.when(F.col("_opens"), F.col("_first"))))
-    days = days.withColumn("_carry", F.max("_day_latest_start").over(before))
-    days = days.select("owner_id", "_day", "_first", "_opens", "_carry")
-
-    joined = p.join(days, ["owner_id", "_day"])
-    start = F.coalesce(F.col("_day_start"),
+        F.max("_start_here").alias("_last_start_in_slot"))
+    by_slot = Window.partitionBy("owner_id").orderBy("_slot")
+    before = by_slot.rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.lag("_last").over(by_slot)
+    opens = prev_last.isNull() | (F.unix_seconds("_first") - F.unix_seconds(prev_last) > gap_seconds)
+    # Latest session start strictly before this slot: a start inside an earlier
+    # slot, or the first post of an earlier slot that opened a session.
+    slots = slots.withColumn("_opens", opens)
+    slots = slots.withColumn("_slot_latest_start", F.greatest(
+        F.col("_last_start_in_slot"), F.when(F.col("_opens"), F.col("_first"))))
+    slots = slots.withColumn("_carry", F.max("_slot_latest_start").over(before))
+    slots = slots.select("owner_id", "_slot", "_first", "_opens", "_carry")
+
+    joined = p.join(slots, ["owner_id", "_slot"])
+    start = F.coalesce(F.col("_slot_start"),
                        F.when(F.col("_opens"), F.col("_first")),
                        F.col("_carry"))
     return (joined.withColumn("session_start", start)
             .groupBy("owner_id", "session_start")
-            .agg(F.max("created_at").alias("session_end"), F.count(F.lit(1)).alias("n_posts"))
+            .agg(F.max("created_at").alias("session_end"), F.sum("_n").alias("n_posts"))
             .select("owner_id", "session_start", "session_end", "n_posts"))
 
 
