@@ -1,10 +1,11 @@
-"""Command line: the forum jobs as spark-submit steps.
+"""Command line: the forum jobs as steps.
 
-    spark-submit -m forumlens etl QUESTIONS ANSWERS TAGS OUT [--format csv|parquet]
-    spark-submit -m forumlens results QUESTIONS ANSWERS TAGS OUT [--format csv|parquet]
-    spark-submit -m forumlens train CURATED_OR_TABLES_ROOT OUT
+    python -m forumlens etl QUESTIONS ANSWERS TAGS OUT [--format csv|parquet]
+    python -m forumlens results QUESTIONS ANSWERS TAGS OUT [--format csv|parquet]
+    python -m forumlens train TABLES_ROOT OUT
 
-(or ``python -m forumlens ...`` with a local Spark). ``etl`` writes
+On a cluster, submit this file with the package shipped alongside:
+``spark-submit --py-files forumlens.zip forumlens/__main__.py results ...``. ``etl`` writes
 OUT/{questions,answers,corpus} partitioned by tag; ``results`` runs the
 cleaning job and the six published results (OUT/curated, OUT/results) and
 prints the rows written per table; ``train`` fits and saves the tag model
