@@ -27,14 +27,12 @@ the stored raw batches instead.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from forumlens import schemas
 from forumlens.operators import curation
 from forumlens.session import checkpoint_root
-from forumlens.sources.tables import read_table, write_partitioned_by_tag
+from forumlens.sources.tables import path_exists, read_table, write_partitioned_by_tag
 
 RAW_TABLES = ("questions", "answers", "tags")
 CURATED_TABLES = ("questions", "answers", "corpus")
@@ -42,26 +40,12 @@ TAG_COUNTS = schemas.struct(("tag", schemas.S), ("n_rows", schemas.L))
 TOP = schemas.struct(("tag", schemas.S), ("n_rows", schemas.L), ("rank", schemas.I))
 
 
-def _is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    if _is_local(path):
-        return os.path.exists(path.replace("file:", "", 1))
-    try:
-        spark.read.text(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def _complete(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, f"{path}/_SUCCESS")
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 

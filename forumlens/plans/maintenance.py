@@ -16,14 +16,12 @@ the lineage back to the old files, and then overwrite the table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumlens import schemas
 from forumlens.operators import updates
 from forumlens.session import checkpoint_root
-from forumlens.sources.tables import write_partitioned_by_tag
+from forumlens.sources.tables import path_exists, write_partitioned_by_tag
 
 STATE_SCHEMA = schemas.struct(
     ("post_id", schemas.S), ("updated_at", schemas.TS), ("score", schemas.L),
@@ -36,16 +34,6 @@ def store_curated_questions(curated_questions: DataFrame, out: str) -> str:
     return path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.isdir(path.replace("file:", "", 1))
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 BUCKETS = 64
 
 
@@ -57,7 +45,7 @@ def state_bucket(post_id: F.Column | str, buckets: int = BUCKETS) -> F.Column:
 def read_states(spark: SparkSession, out: str) -> DataFrame:
     """The stored post states (one row per post id)."""
     path = f"{out}/post_state"
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.parquet(path).select(*STATE_SCHEMA.names)
     return spark.createDataFrame([], STATE_SCHEMA)
 
@@ -75,7 +63,7 @@ def upsert_states(spark: SparkSession, changes: DataFrame, out: str, buckets: in
     latest = updates.latest_post_state(changes).withColumn("bucket", state_bucket("post_id", buckets))
     latest = latest.checkpoint(eager=True)
     touched = latest.select("bucket").distinct()
-    if _exists(spark, path):
+    if path_exists(spark, path):
         stored = (spark.read.parquet(path).join(F.broadcast(touched), "bucket", "left_semi")
                   .select(*STATE_SCHEMA.names))
     else:

@@ -8,6 +8,8 @@ reader and no inference pass runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens import schemas
@@ -19,6 +21,18 @@ def _require(path: str, what: str) -> str:
     return str(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists: local paths (with or without ``file:``) or any Hadoop store."""
+    if "://" not in path or path.startswith("file:"):
+        local = path[len("file://"):] if path.startswith("file://") else path.replace("file:", "", 1)
+        return os.path.exists(local)
+    try:
+        spark.read.format("binaryFile").load(path).limit(0).collect()
+        return True
+    except Exception:
+        return False
+
+
 def raw_path(root: str, name: str) -> str:
     return f"{_require(root, 'input root').rstrip('/')}/{name}.parquet"
 

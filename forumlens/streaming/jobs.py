@@ -23,7 +23,6 @@ per batch; those reports are computed when read.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -32,6 +31,7 @@ from forumlens import schemas
 from forumlens.functions import utc_month, utc_year
 from forumlens.operators import curation, quality, response, sessions, trends
 from forumlens.plans.maintenance import read_states, upsert_states
+from forumlens.sources.tables import path_exists
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -62,7 +62,7 @@ def _batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None =
 
 
 def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    if "://" not in path and not os.path.isdir(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 

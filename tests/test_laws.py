@@ -224,3 +224,18 @@ def test_splits_are_disjoint_complete_and_stable(spark):
     assert set(first.values()) == {"train", "validation", "test"}
     shares = {s: sum(1 for v in first.values() if v == s) / len(first) for s in ("train", "validation", "test")}
     assert 0.6 < shares["train"] < 0.85 and shares["test"] > 0.1
+
+
+def test_stored_tables_work_with_file_scheme_paths(spark):
+    from forumlens.streaming import jobs as streaming
+    f = Forum(spark, data_dir("odd"))
+    base = "file:" + tempfile.mkdtemp(prefix="scheme-")
+    feed = f.post_updates
+    maintenance.store_curated_questions(f.curated_questions, f"{base}/merge")
+    merged = maintenance.merge_feed_into_curated(spark, feed, f"{base}/merge")
+    assert spark_rows(merged) == spark_rows(updates.apply_post_states(f.curated_questions,
+                                                                      updates.latest_post_state(feed)))
+    for piece in feed.randomSplit([0.5, 0.5], seed=3):
+        piece.coalesce(1).write.mode("append").parquet(f"{base}/landing")
+    states = streaming.stream_post_updates_upsert(spark, f"{base}/landing", f"{base}/stream")
+    assert spark_rows(states) == spark_rows(updates.latest_post_state(feed))
