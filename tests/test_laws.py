@@ -66,6 +66,7 @@ def test_approx_distinct_askers_close_to_exact(spark):
 
 
 def test_partitioned_table_round_trip_keeps_tag_text(spark):
+    # Tag names made up for the test, with characters that need escaping in folder names.
     rows = [("1", "u", None, 1, t) for t in ["007", "c#", "c++", ".net", "a-b", " spaced", "Tab\tbed", "x/y"]]
     df = spark.createDataFrame(rows, schemas.CURATED_QUESTIONS)
     out = tempfile.mkdtemp(prefix="curated-")
@@ -114,6 +115,8 @@ def brute_sessions(posts, gap=1800):
 
 
 def test_sessions_match_brute_force(spark):
+    # Posting times made up for the test: one very active user, many small ones,
+    # gaps of exactly 30 minutes and sessions across midnight.
     rng = random.Random(3)
     base = dt.datetime(2015, 3, 1, 22, 0, 0)
     posts = []
