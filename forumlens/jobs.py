@@ -9,7 +9,6 @@ checkpoint root (see :func:`forumlens.session.work_dir`) unless given one.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumlens.operators import (
@@ -246,10 +245,10 @@ def approx_user_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def raw_post_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rule violations per raw table; writes quarantine and clean copies under ``out``.
 
-    The checked versions of each table are computed once and kept in memory
-    (spilling to disk) while the quarantine (offending versions with their
-    rules and copies) and the clean copy are written; the counts are read
-    back from the written quarantine.
+    The checked versions of each table are computed once and written (whole
+    rows with bodies do not belong in memory); the quarantine (offending
+    versions with their rules and copies), the clean copy and the counts are
+    all read from that written table.
     """
     f = Forum(spark, root)
     out = out or work_dir(spark, "raw_post_validation")
@@ -261,13 +260,10 @@ def raw_post_validation(spark: SparkSession, root: str, out: str | None = None)
         "post_updates": quality.post_update_rules(f.post_updates, f.questions, f.answers),
     }
     for name, df in checked.items():
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            split = quality.split_checked(kept)
-            split.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
-            split.clean.write.mode("overwrite").parquet(f"{out}/clean/{name}")
-        finally:
-            kept.unpersist()
+        df.write.mode("overwrite").parquet(f"{out}/checked/{name}")
+        split = quality.split_checked(spark.read.parquet(f"{out}/checked/{name}"))
+        split.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
+        split.clean.write.mode("overwrite").parquet(f"{out}/clean/{name}")
         part = quality.rule_counts(name, spark.read.parquet(f"{out}/quarantine/{name}"))
         counts = part if counts is None else counts.unionByName(part)
     return counts
