@@ -9,7 +9,8 @@ with windows whose partitions are bounded by the calendar, not by the data:
 2. within each owner and UTC hour, a post more than ``gap`` after the
    previous one starts a new session; such a partition holds at most 3,600
    distinct seconds;
-3. the hours are stitched per owner from one summary row per active hour:
+3. the posts of each hour are reduced to its local runs, and the hours are
+   stitched per owner from one summary row per active hour:
    the first post of an hour starts a session only if it is more than
    ``gap`` after the owner's last post of an earlier hour, and a post without
    a start in its own hour belongs to the latest start of the hours before.
@@ -59,9 +60,14 @@ def sessionize(posts: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     p = p.withColumn("_start_here", F.when(starts_here, F.col("created_at")))
     p = p.withColumn("_slot_start", F.max("_start_here").over(so_far))
 
-    slots = p.groupBy("owner_id", "_slot").agg(
-        F.min("created_at").alias("_first"), F.max("created_at").alias("_last"),
-        F.max("_start_here").alias("_last_start_in_slot"))
+    # Local sessions: the runs inside one slot (the leading run has no start
+    # of its own yet). Everything after this works on them, not on posts.
+    local = p.groupBy("owner_id", "_slot", "_slot_start").agg(
+        F.min("created_at").alias("_lfirst"), F.max("created_at").alias("_llast"),
+        F.sum("_n").alias("_ln"))
+    slots = local.groupBy("owner_id", "_slot").agg(
+        F.min("_lfirst").alias("_first"), F.max("_llast").alias("_last"),
+        F.max("_slot_start").alias("_last_start_in_slot"))
     by_slot = Window.partitionBy("owner_id").orderBy("_slot")
     before = by_slot.rowsBetween(Window.unboundedPreceding, -1)
     prev_last = F.lag("_last").over(by_slot)
@@ -74,13 +80,13 @@ def sessionize(posts: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     slots = slots.withColumn("_carry", F.max("_slot_latest_start").over(before))
     slots = slots.select("owner_id", "_slot", "_first", "_opens", "_carry")
 
-    joined = p.join(slots, ["owner_id", "_slot"])
+    joined = local.join(slots, ["owner_id", "_slot"])
     start = F.coalesce(F.col("_slot_start"),
                        F.when(F.col("_opens"), F.col("_first")),
                        F.col("_carry"))
     return (joined.withColumn("session_start", start)
             .groupBy("owner_id", "session_start")
-            .agg(F.max("created_at").alias("session_end"), F.sum("_n").alias("n_posts"))
+            .agg(F.max("_llast").alias("session_end"), F.sum("_ln").alias("n_posts"))
             .select("owner_id", "session_start", "session_end", "n_posts"))
 
 
