@@ -8,9 +8,9 @@ own ``batch=<id>`` folder, or the whole (bounded) result, so no row is lost
 or counted twice.
 
 Each job drains what is available (``trigger(availableNow=True)``) and
-returns; run it again when more files arrive. The reference tables a stream
-is joined with (top-tag assignments, question times) are computed once per
-run and stored, so micro-batches do not recompute them.
+returns; run it again when more files arrive. The static tables a stream is
+joined with (top-tag assignments, question times) are computed once per run
+and stored, so micro-batches do not recompute them.
 
 No watermark drops late rows: the reports must count every row however late
 it arrives. The stateful aggregations keep one row per (tag, month) or (tag,
