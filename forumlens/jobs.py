@@ -16,6 +16,7 @@ from forumlens.operators import (
 )
 from forumlens.plans.forum import Forum
 from forumlens.session import work_dir
+from forumlens.sources.tables import run_concurrently
 
 
 # Cleaning job outputs
@@ -248,7 +249,8 @@ def raw_post_validation(spark: SparkSession, root: str, out: str | None = None)
     The checked versions of each table are computed once and written (whole
     rows with bodies do not belong in memory); the quarantine (offending
     versions with their rules and copies), the clean copy and the counts are
-    all read from that written table.
+    all read from that written table. The four tables are checked as
+    concurrent jobs.
     """
     f = Forum(spark, root)
     out = out or work_dir(spark, "raw_post_validation")
@@ -259,11 +261,14 @@ def raw_post_validation(spark: SparkSession, root: str, out: str | None = None)
         "tags": quality.tag_rules(f.tags, f.questions),
         "post_updates": quality.post_update_rules(f.post_updates, f.questions, f.answers),
     }
-    for name, df in checked.items():
+    def check(name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{out}/checked/{name}")
         split = quality.split_checked(spark.read.parquet(f"{out}/checked/{name}"))
         split.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
         split.clean.write.mode("overwrite").parquet(f"{out}/clean/{name}")
+
+    run_concurrently([lambda name=name, df=df: check(name, df) for name, df in checked.items()])
+    for name in checked:
         part = quality.rule_counts(name, spark.read.parquet(f"{out}/quarantine/{name}"))
         counts = part if counts is None else counts.unionByName(part)
     return counts

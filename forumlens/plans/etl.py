@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumlens.operators import contribution, curation, engagement, response, trends
 from forumlens.sources.csv_export import read_exports
-from forumlens.sources.tables import read_table, register_results, write_curated, write_result
+from forumlens.sources.tables import (
+    read_table, register_results, run_concurrently, write_curated, write_result,
+)
 
 CURATED_NAMES = {"questions": "curated_questions", "answers": "curated_answers", "corpus": "corpus"}
 RESULT_NAMES = ["answer_speed", "engagement_by_tag", "top_tags_by_year", "monthly_tag_usage",
@@ -83,8 +85,8 @@ def publish_results(spark: SparkSession, curated_root: str, out: str) -> None:
     """Compute the six results from stored curated tables, write them and register SQL views."""
     cq = read_table(spark, curated_root, "questions")
     ca = read_table(spark, curated_root, "answers")
-    for name, df in results_from_curated(cq, ca).items():
-        write_result(df, out, name)
+    run_concurrently([lambda df=df, name=name: write_result(df, out, name)
+                      for name, df in results_from_curated(cq, ca).items()])
     register_results(spark, out, RESULT_NAMES)
 
 

@@ -9,6 +9,8 @@ reader and no inference pass runs.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,10 +68,24 @@ def write_partitioned_by_tag(df: DataFrame, path: str) -> None:
        .write.mode("overwrite").partitionBy("tag").parquet(_require(path, "output")))
 
 
+def run_concurrently(steps: list[Callable[[], object]], parallelism: int = 8) -> list:
+    """Run independent Spark actions as concurrent jobs; returns their results in order.
+
+    Independent outputs (several tables from the same inputs) are written as
+    separate jobs; submitting them together lets their stages share the
+    cluster instead of queueing one behind another.
+    """
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(steps))) as pool:
+        return list(pool.map(lambda step: step(), steps))
+
+
 def write_curated(tables: dict[str, DataFrame], root: str) -> None:
-    """Write the curated tables (``questions``, ``answers``, ``corpus``) under ``root``."""
-    for name, df in tables.items():
-        write_partitioned_by_tag(df, f"{_require(root, 'output root').rstrip('/')}/{name}")
+    """Write the curated tables (``questions``, ``answers``, ``corpus``) under ``root``, concurrently."""
+    base = _require(root, "output root").rstrip("/")
+    run_concurrently([lambda df=df, name=name: write_partitioned_by_tag(df, f"{base}/{name}")
+                      for name, df in tables.items()])
 
 
 def write_result(df: DataFrame, root: str, name: str) -> str:
