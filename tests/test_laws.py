@@ -242,3 +242,15 @@ def test_stored_tables_work_with_file_scheme_paths(spark):
         piece.coalesce(1).write.mode("append").parquet(f"{base}/landing")
     states = streaming.stream_post_updates_upsert(spark, f"{base}/landing", f"{base}/stream")
     assert spark_rows(states) == spark_rows(updates.latest_post_state(feed))
+
+
+def test_rerun_replaces_published_tables(spark):
+    from forumlens.plans.etl import run_all
+    from forumlens.sources.tables import raw_path
+    root = data_dir("sf0.01")
+    paths = [raw_path(root, n) for n in ("questions", "answers", "tags")]
+    out = tempfile.mkdtemp(prefix="run-all-")
+    first = spark_rows(run_all(spark, *paths, out, fmt="parquet"))
+    second = spark_rows(run_all(spark, *paths, out, fmt="parquet"))
+    assert first == second
+    assert spark.sql("SELECT count(*) FROM answer_speed").first()[0] == dict(second)["answer_speed"]
