@@ -254,3 +254,16 @@ def test_rerun_replaces_published_tables(spark):
     second = spark_rows(run_all(spark, *paths, out, fmt="parquet"))
     assert first == second
     assert spark.sql("SELECT count(*) FROM answer_speed").first()[0] == dict(second)["answer_speed"]
+
+
+def test_sketch_user_percentiles_use_exact_shares(spark):
+    root = data_dir("sf0.01")
+    shares = {(r.kind, r.n_posts): r.fraction for r in jobs.cumulative_share(spark, root).collect()}
+    got = jobs.approx_user_percentiles(spark, root).collect()
+    assert got
+    for kind in ("question", "answer"):
+        rows = sorted((r.n_posts, r.percentile) for r in got if r.kind == kind)
+        assert all(a[1] < b[1] for a, b in zip(rows, rows[1:]))
+    for r in got:
+        assert math.isclose(r.fraction, shares[(r.kind, r.n_posts)])
+        assert 0 < r.percentile < 100
