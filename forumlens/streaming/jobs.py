@@ -218,6 +218,24 @@ def stream_trending_tags(spark: SparkSession, questions_path: str, tags: DataFra
     return trends.rank_window_tags(counts, k)
 
 
+def stream_tag_rank_by_year(spark: SparkSession, questions_path: str, tags: DataFrame, out: str,
+                            k: int = 10, max_files_per_trigger: int = 1) -> DataFrame:
+    """Questions stream in; the ``k`` most asked-about tags of each year on read.
+
+    Each micro-batch stores the earliest creation time of every question id
+    it carries; a question's year is taken from the minimum over all stored
+    batches, so a late row with an earlier time moves it to the right year.
+    """
+    asked = (stream_table(spark, questions_path, "questions", max_files_per_trigger)
+             .where(F.col("id").isNotNull() & F.col("created_at").isNotNull())
+             .select("id", "created_at"))
+    earliest = _batch_writer(f"{out}/earliest",
+                             lambda b: b.groupBy("id").agg(F.min("created_at").alias("created_at")))
+    drain(asked, f"{out}/checkpoint", earliest)
+    stored = spark.read.parquet(f"{out}/earliest").select("id", "created_at")
+    return trends.tag_rank_by_year(stored, tags, k)
+
+
 def stream_user_sessions(spark: SparkSession, questions_path: str, answers_path: str, out: str,
                          max_files_per_trigger: int = 1) -> DataFrame:
     """Posts of both kinds stream in; sessions of each known user on read."""
@@ -257,5 +275,5 @@ def stream_validate_answers(spark: SparkSession, answers_path: str, questions: D
 __all__ = [
     "stream_table", "drain", "stream_monthly_tag_usage", "stream_daily_tag_counts",
     "stream_answer_speed", "stream_post_updates_upsert", "stream_trending_tags",
-    "stream_user_sessions", "stream_validate_answers",
+    "stream_user_sessions", "stream_validate_answers", "stream_tag_rank_by_year",
 ]
