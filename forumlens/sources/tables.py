@@ -8,7 +8,6 @@ reader and no inference pass runs.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,15 +23,14 @@ def _require(path: str, what: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists: local paths (with or without ``file:``) or any Hadoop store."""
-    if "://" not in path or path.startswith("file:"):
-        local = path[len("file://"):] if path.startswith("file://") else path.replace("file:", "", 1)
-        return os.path.exists(local)
-    try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+    """Whether a file or folder exists in the store that the path belongs to.
+
+    A path without a scheme belongs to the session's default file system, as
+    it does for reads and writes. A store that can't answer raises its error.
+    """
+    sc = spark.sparkContext
+    location = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(sc._jsc.hadoopConfiguration()).exists(location)
 
 
 def raw_path(root: str, name: str) -> str:
