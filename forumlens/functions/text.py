@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, functions as F
 
+# Patterns end in \z: in Java, $ also matches before a final line terminator such as U+2028.
 # ASCII white space: space, tab, line feed, carriage return, form feed, vertical tab.
 ASCII_SPACE = "[ \\t\\n\\r\\f\\x0B]"
 
@@ -13,13 +14,13 @@ def normalize_whitespace(text: Column | str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     collapsed = F.regexp_replace(text, ASCII_SPACE + "+", " ")
-    return F.regexp_replace(collapsed, "^ | $", "")
+    return F.regexp_replace(collapsed, "^ | \\z", "")
 
 
 def strip_spaces(text: Column | str) -> Column:
     """Remove leading and trailing ASCII white space (``trim`` only removes spaces)."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(text, f"^{ASCII_SPACE}+|{ASCII_SPACE}+$", "")
+    return F.regexp_replace(text, f"^{ASCII_SPACE}+|{ASCII_SPACE}+\\z", "")
 
 
 def title_tokens(title: Column | str) -> Column:

@@ -91,7 +91,7 @@ def tag_rules(tags: DataFrame, questions: DataFrame) -> DataFrame:
     ver = versions(tags)
     known = _known_ids(questions)
     joined = ver.join(known, ver["question_id"] == known["_known"], "left")
-    blank = F.col("tag").isNull() | F.col("tag").rlike(f"^{ASCII_SPACE}*$")
+    blank = F.col("tag").isNull() | F.col("tag").rlike(f"^{ASCII_SPACE}*\\z")
     return joined.withColumn("_rules", _rules([
         ("null_question_id", F.col("question_id").isNull()),
         ("blank_tag", blank),

@@ -141,16 +141,16 @@ def yearly_trend(yearly: DataFrame, coefficients: DataFrame | None = None) -> Da
 def monthly_tag_usage_filled(monthly: DataFrame) -> DataFrame:
     """Monthly counts per tag with every month of the overall span present (0 if empty).
 
+    Tags whose questions all lack a time have no dated month and get zeros.
     Each tag row generates its own month sequence from the overall first to
     last month (a generator per tag, not a cross join); the span is bounded
     by the calendar, and the tags by the top-tag count.
     """
-    dated = (monthly.where(F.col("month").isNotNull() & F.col("year").isNotNull())
-             .withColumn("_m", F.make_date("year", "month", F.lit(1))))
+    dated = monthly.withColumn("_m", F.make_date("year", "month", F.lit(1)))
     span = (dated.groupBy("tag").agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
             .withColumn("_lo", F.min("_lo").over(Window.partitionBy()))
             .withColumn("_hi", F.max("_hi").over(Window.partitionBy())))
-    grid = span.select("tag", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("_m"))
+    grid = span.where(F.col("_lo").isNotNull()).select("tag", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("_m"))
     filled = grid.join(dated.select("tag", "_m", "n_questions"), ["tag", "_m"], "left")
     return filled.select("tag", F.year("_m").alias("year"), F.month("_m").alias("month"),
                          F.coalesce("n_questions", F.lit(0)).cast("bigint").alias("n_questions"))
@@ -332,7 +332,7 @@ JOIN (SELECT tag, count(DISTINCT year) AS n_years,
 MONTHLY_TAG_USAGE_FILLED_SQL = with_ctes(*TREND_CTES, body="""
 SELECT t.tag, CAST(year(g.m) AS INTEGER) AS year, CAST(month(g.m) AS INTEGER) AS month,
        coalesce(m.n_questions, 0) AS n_questions
-FROM (SELECT DISTINCT tag FROM monthly WHERE month IS NOT NULL) t
+FROM (SELECT DISTINCT tag FROM monthly) t
 CROSS JOIN (SELECT unnest(generate_series(min(make_date(year, month, 1)), max(make_date(year, month, 1)),
                                           INTERVAL 1 MONTH)) AS m
             FROM monthly WHERE month IS NOT NULL) g
