@@ -110,6 +110,17 @@ def answerer_retention_by_year(spark: SparkSession, root: str) -> DataFrame:
     return engagement.answerer_retention_by_year(Forum(spark, root).curated_answers)
 
 
+def top_answerers_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most active known answerers per top tag and year: who carries a community over time."""
+    return engagement.top_answerers_by_year(Forum(spark, root).curated_answers)
+
+
+def first_answer_owner_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per top tag, the share of first good answers that its ten most active answerers wrote."""
+    f = Forum(spark, root)
+    return engagement.first_answer_owner_share(f.curated_answers, f.first_answers)
+
+
 def top_questions_by_tag(spark: SparkSession, root: str) -> DataFrame:
     return engagement.top_questions_by_tag(Forum(spark, root).curated_questions)
 
@@ -278,7 +289,8 @@ def quarantine_invalid_answers(spark: SparkSession, root: str, out: str | None =
     """Every raw answer with its reason; dropped rows to a quarantine table, valid ones to a clean table."""
     f = Forum(spark, root)
     out = out or work_dir(spark, "quarantine_invalid_answers")
-    reasons = quality.answer_reasons(f.answers, f.questions)
+    quality.answer_reasons(f.answers, f.questions).write.mode("overwrite").parquet(f"{out}/checked")
+    reasons = spark.read.parquet(f"{out}/checked")
     reasons.where(reasons["reason"] != "valid").write.mode("overwrite").parquet(f"{out}/quarantine")
     reasons.where(reasons["reason"] == "valid").write.mode("overwrite").parquet(f"{out}/clean")
     return spark.read.parquet(f"{out}/quarantine").unionByName(spark.read.parquet(f"{out}/clean"))
@@ -313,6 +325,15 @@ def merge_post_updates(spark: SparkSession, root: str, out: str | None = None) -
     return merge_feed_into_curated(spark, f.post_updates, out)
 
 
+def refresh_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the curated tables, apply the change feed to them and rerun every analysis from them."""
+    from forumlens.plans.refresh import refresh_results as refresh, start_tables
+    f = Forum(spark, root)
+    out = out or work_dir(spark, "refresh_results")
+    start_tables(f.curated_questions, f.curated_answers, f.corpus, out)
+    return refresh(spark, f.post_updates, out)
+
+
 # Sessions
 
 def user_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -365,17 +386,17 @@ def epoch_metrics(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 def training_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Loss per tag and iteration of the final round's fits."""
-    from forumlens.plans.tag_model import train_and_evaluate
+    from forumlens.plans.tag_model import ROUNDS, train_and_evaluate
     out = out or work_dir(spark, "training_history")
-    return train_and_evaluate(spark, Forum(spark, root), out).history
+    return train_and_evaluate(spark, Forum(spark, root), out, ROUNDS[-1:]).history
 
 
 def predict_tags(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Predicted tag sets of every example, from the saved and reloaded model."""
     from forumlens.ml import tagging
-    from forumlens.plans.tag_model import train_and_evaluate
+    from forumlens.plans.tag_model import ROUNDS, train_and_evaluate
     out = out or work_dir(spark, "predict_tags")
-    run = train_and_evaluate(spark, Forum(spark, root), out)
+    run = train_and_evaluate(spark, Forum(spark, root), out, ROUNDS[-1:])
     loaded = tagging.load_tagger(spark, f"{out}/model")
     return tagging.predict_tags(loaded, run.docs).select("id", "split", "tags", "predicted")
 
@@ -383,9 +404,9 @@ def predict_tags(spark: SparkSession, root: str, out: str | None = None) -> Data
 def save_load_tagger(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Test-split predictions before saving and after reloading the model."""
     from forumlens.ml import tagging
-    from forumlens.plans.tag_model import train_and_evaluate
+    from forumlens.plans.tag_model import ROUNDS, train_and_evaluate
     out = out or work_dir(spark, "save_load_tagger")
-    run = train_and_evaluate(spark, Forum(spark, root), out)
+    run = train_and_evaluate(spark, Forum(spark, root), out, ROUNDS[-1:])
     test = run.docs.where(run.docs["split"] == "test")
     before = tagging.predict_tags(run.tagger, test).select("id", F.col("predicted").alias("predicted_saved"))
     before.write.mode("overwrite").parquet(f"{out}/predicted_before_save")

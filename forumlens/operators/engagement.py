@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from forumlens.functions import utc_year
 from forumlens.operators.curation import CURATION_CTES, with_ctes
+from forumlens.operators.response import MIN_SCORE
 
 ANONYMOUS = "NA"
 
@@ -69,6 +70,35 @@ def top_answerers_by_tag(curated_answers: DataFrame, k: int = 10) -> DataFrame:
             .select("tag", "rank", "owner_id", "n_answers"))
 
 
+def top_answerers_by_year(curated_answers: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` known answerers with most curated answer rows per tag and UTC year of the answer."""
+    counts = (curated_answers
+              .where(F.col("owner_id").isNotNull() & (F.col("owner_id") != ANONYMOUS)
+                     & F.col("created_at").isNotNull())
+              .groupBy("tag", utc_year("created_at").alias("year"), "owner_id")
+              .agg(F.count(F.lit(1)).alias("n_answers")))
+    rank = F.row_number().over(Window.partitionBy("tag", "year").orderBy(F.desc("n_answers"), "owner_id"))
+    return (counts.withColumn("rank", rank).where(F.col("rank") <= k)
+            .select("tag", "year", "rank", "owner_id", "n_answers"))
+
+
+def first_answer_owner_share(curated_answers: DataFrame, first_answers: DataFrame,
+                             k: int = 10, min_score: int = MIN_SCORE) -> DataFrame:
+    """Per tag: first good answers, and how many the tag's ``k`` most active answerers wrote.
+
+    A first answer is matched to the good answers given at its instant, already
+    limited to the few top answerers; several at once count as one.
+    """
+    top = F.broadcast(top_answerers_by_tag(curated_answers, k).select("tag", "owner_id"))  # k rows a tag
+    theirs = (curated_answers.where(F.col("score") >= min_score).join(top, ["tag", "owner_id"], "left_semi")
+              .select("question_id", "tag", F.col("created_at").alias("answered_at"), F.lit(1).alias("_by_top"))
+              .distinct())
+    return (first_answers.join(theirs, ["question_id", "tag", "answered_at"], "left")
+            .groupBy("tag").agg(F.count(F.lit(1)).alias("n_first_answers"),
+                                F.count("_by_top").alias("n_by_top_answerers"))
+            .withColumn("share", F.col("n_by_top_answerers") / F.col("n_first_answers")))
+
+
 def top_questions_by_tag(curated_questions: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest-scoring question ids per tag (a question's best row; ties by id)."""
     best = (curated_questions.where(F.col("score").isNotNull())
@@ -152,6 +182,27 @@ SELECT tag, CAST(rank AS INTEGER) AS rank, owner_id, n_answers FROM (
   FROM curated_answers WHERE owner_id IS NOT NULL AND owner_id <> 'NA'
   GROUP BY tag, owner_id) WHERE rank <= 10""")
 
+TOP_ANSWERERS_BY_YEAR_SQL = with_ctes(*CURATION_CTES, body="""
+SELECT tag, year, CAST(rank AS INTEGER) AS rank, owner_id, n_answers FROM (
+  SELECT tag, year, owner_id, count(*) AS n_answers,
+         row_number() OVER (PARTITION BY tag, year ORDER BY count(*) DESC, owner_id) AS rank
+  FROM (SELECT *, CAST(year(created_at AT TIME ZONE 'UTC') AS INTEGER) AS year FROM curated_answers)
+  WHERE owner_id IS NOT NULL AND owner_id <> 'NA' AND year IS NOT NULL
+  GROUP BY tag, year, owner_id) WHERE rank <= 10""")
+
+FIRST_ANSWER_OWNER_SHARE_SQL = with_ctes(*CURATION_CTES, body="""
+SELECT f.tag, count(*) AS n_first_answers, count(*) FILTER (by_top) AS n_by_top_answerers,
+       count(*) FILTER (by_top) / count(*) AS share
+FROM (SELECT g.question_id, g.tag, bool_or(t.owner_id IS NOT NULL) AS by_top
+      FROM (SELECT *, min(created_at) OVER (PARTITION BY question_id, tag) AS first_at
+            FROM curated_answers WHERE score >= 3) g
+      LEFT JOIN (""" + "SELECT tag, owner_id FROM (SELECT tag, owner_id, row_number() OVER (PARTITION BY tag "
+      "ORDER BY count(*) DESC, owner_id) AS rank FROM curated_answers WHERE owner_id IS NOT NULL "
+      "AND owner_id <> 'NA' GROUP BY tag, owner_id) WHERE rank <= 10" + """) t
+        ON t.tag = g.tag AND t.owner_id = g.owner_id
+      WHERE g.created_at = g.first_at GROUP BY g.question_id, g.tag) f
+GROUP BY f.tag""")
+
 TOP_QUESTIONS_BY_TAG_SQL = with_ctes(*CURATION_CTES, body="""
 SELECT tag, CAST(rank AS INTEGER) AS rank, id, score FROM (
   SELECT tag, id, max(score) AS score,

@@ -35,17 +35,16 @@ def merge_states(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return latest_post_state(stored.select(*cols).unionByName(changes.select(*cols)))
 
 
-def apply_post_states(curated_questions: DataFrame, states: DataFrame) -> DataFrame:
-    """Curated questions after the change feed: removed questions out, new scores in.
+def apply_post_states(posts: DataFrame, states: DataFrame) -> DataFrame:
+    """Curated questions or answers after the change feed: removed posts out, new scores in.
 
     Rows without a state are unchanged; states of other posts add nothing.
     """
     s = states.select(F.col("post_id").alias("id"), F.col("score").alias("_new_score"),
                       F.col("deleted").alias("_deleted"))
-    merged = curated_questions.join(s, "id", "left")
+    merged = posts.join(s, "id", "left")
     return (merged.where(~F.coalesce(F.col("_deleted"), F.lit(False)))
-            .select("id", "owner_id", "created_at",
-                    F.coalesce("_new_score", "score").alias("score"), "tag"))
+            .withColumn("score", F.coalesce("_new_score", "score")).select(posts.columns))
 
 
 # Reference SQL (DuckDB).

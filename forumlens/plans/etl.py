@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumlens.operators import contribution, curation, engagement, response, trends
 from forumlens.sources.csv_export import read_exports
+from forumlens.session import work_dir
 from forumlens.sources.tables import (
-    read_table, register_results, run_concurrently, write_curated, write_result,
+    read_raw, read_table, register_results, run_concurrently, write_curated, write_result,
 )
 
 CURATED_NAMES = {"questions": "curated_questions", "answers": "curated_answers", "corpus": "corpus"}
@@ -37,13 +38,27 @@ def manifest(spark: SparkSession, out: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def land_exports(spark: SparkSession, exports: tuple[DataFrame, DataFrame, DataFrame]) -> list[DataFrame]:
+    """Store parsed exports as Parquet, so that three curated tables don't parse each of them again.
+
+    A CSV file whose fields span lines can't be split either; its stored copy can.
+    """
+    folder = work_dir(spark, "exports")
+    names = ("questions", "answers", "tags")
+    run_concurrently([lambda df=df, name=name: df.write.parquet(f"{folder}/{name}")
+                      for name, df in zip(names, exports)])
+    return [read_raw(spark, f"{folder}/{name}", name) for name in names]
+
+
 def run_etl(spark: SparkSession, questions: str, answers: str, tags: str, out: str,
             fmt: str = "csv", n: int = curation.TOP_N) -> DataFrame:
     """Curate three exports into ``out``; returns the manifest of what was written."""
     if not out or not str(out).strip():
         raise ValueError("output path is empty")
-    q, a, t = read_exports(spark, questions, answers, tags, fmt)
-    curate_and_write(q, a, t, out, n)
+    exports = read_exports(spark, questions, answers, tags, fmt)
+    if fmt == "csv":
+        exports = land_exports(spark, exports)
+    curate_and_write(*exports, out, n)
     return manifest(spark, out)
 
 
@@ -81,6 +96,19 @@ def results_from_curated(curated_q: DataFrame, curated_a: DataFrame) -> dict[str
     return {name: order_result(df, name) for name, df in results.items()}
 
 
+def publish_result(spark: SparkSession, curated_root: str, out: str, name: str) -> DataFrame:
+    """Refresh one published result from stored curated tables; returns its stored table."""
+    results = results_from_curated(read_table(spark, curated_root, "questions"),
+                                   read_table(spark, curated_root, "answers"))
+    return store_result(spark, results[name], out, name)
+
+
+def store_result(spark: SparkSession, result: DataFrame, out: str, name: str) -> DataFrame:
+    """Replace the stored table of a published result, in its readers' order; returns it."""
+    write_result(order_result(result, name), out, name)
+    return read_table(spark, out, name)
+
+
 def publish_results(spark: SparkSession, curated_root: str, out: str) -> None:
     """Compute the six results from stored curated tables, write them and register SQL views."""
     cq = read_table(spark, curated_root, "questions")

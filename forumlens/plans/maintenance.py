@@ -2,16 +2,16 @@
 
 Layout under a table root ``out``::
 
-    out/curated_questions/   curated questions, partitioned by tag
+    out/curated_unmerged/    curated questions as curated, partitioned by tag
+    out/curated_questions/   the same after all changes so far, partitioned by tag
     out/post_state/          latest state per post id (the change feed, merged),
                              partitioned by a hash bucket of the post id
 
 Applying a feed first merges it into ``post_state`` with the idempotent
-"preferred latest change" maximum, then rewrites curated questions from the
-merged states. Rewriting a table that the same plan reads is not allowed in
-Spark, so the new contents are first materialised with a reliable
-``checkpoint()`` (in the session's shared checkpoint folder), which also cuts
-the lineage back to the old files, and then overwrite the table.
+"preferred latest change" maximum, then derives curated questions anew from the
+unmerged rows and the merged states. No change is ever applied to rows that an
+earlier one has altered, so feeds may come in any order and more than once: a
+removed question returns if a later change restores it.
 """
 
 from __future__ import annotations
@@ -29,9 +29,11 @@ STATE_SCHEMA = schemas.struct(
 
 
 def store_curated_questions(curated_questions: DataFrame, out: str) -> str:
-    path = f"{out}/curated_questions"
-    write_partitioned_by_tag(curated_questions, path)
-    return path
+    """Store curated questions as the start of later merges; returns the path of the merged table."""
+    write_partitioned_by_tag(curated_questions, f"{out}/curated_unmerged")
+    unmerged = curated_questions.sparkSession.read.schema(schemas.CURATED_QUESTIONS).parquet(f"{out}/curated_unmerged")
+    write_partitioned_by_tag(unmerged, f"{out}/curated_questions")
+    return f"{out}/curated_questions"
 
 
 BUCKETS = 64
@@ -77,13 +79,12 @@ def upsert_states(spark: SparkSession, changes: DataFrame, out: str, buckets: in
 
 
 def merge_feed_into_curated(spark: SparkSession, changes: DataFrame, out: str) -> DataFrame:
-    """Apply a change feed to the stored curated questions in place; returns the stored table.
+    """Bring the stored curated questions up to date with a change feed; returns the stored table.
 
-    Re-running with the same feed is a no-op, and feeds may arrive in any order.
+    Running again with the same feed changes nothing, and feeds may arrive in any order.
     """
     states = upsert_states(spark, changes, out)
     path = f"{out}/curated_questions"
-    stored = spark.read.schema(schemas.CURATED_QUESTIONS).parquet(path)
-    updated = updates.apply_post_states(stored, states).checkpoint(eager=True)
-    write_partitioned_by_tag(updated, path)
+    unmerged = spark.read.schema(schemas.CURATED_QUESTIONS).parquet(f"{out}/curated_unmerged")
+    write_partitioned_by_tag(updates.apply_post_states(unmerged, states), path)
     return spark.read.schema(schemas.CURATED_QUESTIONS).parquet(path)
