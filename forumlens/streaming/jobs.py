@@ -34,10 +34,15 @@ from forumlens.plans.maintenance import read_states, upsert_states
 from forumlens.sources.tables import path_exists
 
 
-def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A growing folder of Parquet files of one raw table, as a stream."""
-    return (spark.readStream.schema(schemas.RAW[name])
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
+def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A growing folder of Parquet files of one raw table, as a stream.
+
+    A micro-batch takes all files that have arrived, or at most ``max_files_per_trigger``.
+    """
+    reader = spark.readStream.schema(schemas.RAW[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
 def drain(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
@@ -76,7 +81,7 @@ def _overwrite(path: str):
 # Monthly and daily counts: bounded aggregation state, complete output.
 
 def stream_monthly_tag_usage(spark: SparkSession, questions_path: str, tags: DataFrame, out: str,
-                             max_files_per_trigger: int = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Questions stream in; monthly counts per top tag are kept current in ``out/result``."""
     rows = _store(curation.top_tag_rows(tags, curation.top_tags(tags)), f"{out}/static/top_tag_rows")
     asked = stream_table(spark, questions_path, "questions", max_files_per_trigger).select("id", "created_at")
@@ -95,7 +100,7 @@ def read_monthly_tag_usage(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_daily_tag_counts(spark: SparkSession, questions_path: str, tags: DataFrame, out: str,
-                            max_files_per_trigger: int = 1) -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Curated question rows per top tag in tumbling UTC days, as questions stream in."""
     rows = _store(curation.top_tag_rows(tags, curation.top_tags(tags)), f"{out}/static/top_tag_rows")
     asked = (stream_table(spark, questions_path, "questions", max_files_per_trigger)
@@ -146,7 +151,7 @@ def _first_answer_deltas(key, frames, state):
 
 def stream_answer_speed(spark: SparkSession, answers_path: str, questions: DataFrame, tags: DataFrame,
                         out: str, min_score: int = response.MIN_SCORE,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Answers stream in; mean hours to the first good answer per top tag stays current.
 
     A late answer earlier than the stored first answer of its question
@@ -189,7 +194,7 @@ def read_answer_speed(spark: SparkSession, out: str) -> DataFrame:
 # Change feed upsert into a keyed table.
 
 def stream_post_updates_upsert(spark: SparkSession, updates_path: str, out: str,
-                               max_files_per_trigger: int = 1) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """The change feed streams in and is merged batch by batch into ``out/post_state``."""
     feed = stream_table(spark, updates_path, "post_updates", max_files_per_trigger)
 
@@ -203,7 +208,7 @@ def stream_post_updates_upsert(spark: SparkSession, updates_path: str, out: str,
 # Sliding-window trends, sessions and validation: stored per batch, reported on read.
 
 def stream_trending_tags(spark: SparkSession, questions_path: str, tags: DataFrame, out: str,
-                         k: int = 3, max_files_per_trigger: int = 1) -> DataFrame:
+                         k: int = 3, max_files_per_trigger: int | None = None) -> DataFrame:
     """Questions stream in as (id, seven-day window) pairs; the top ``k`` tags per window on read."""
     asked = (stream_table(spark, questions_path, "questions", max_files_per_trigger)
              .where(F.col("id").isNotNull() & F.col("created_at").isNotNull())
@@ -219,7 +224,7 @@ def stream_trending_tags(spark: SparkSession, questions_path: str, tags: DataFra
 
 
 def stream_tag_rank_by_year(spark: SparkSession, questions_path: str, tags: DataFrame, out: str,
-                            k: int = 10, max_files_per_trigger: int = 1) -> DataFrame:
+                            k: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
     """Questions stream in; the ``k`` most asked-about tags of each year on read.
 
     Each micro-batch stores the earliest creation time of every question id
@@ -237,7 +242,7 @@ def stream_tag_rank_by_year(spark: SparkSession, questions_path: str, tags: Data
 
 
 def stream_user_sessions(spark: SparkSession, questions_path: str, answers_path: str, out: str,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Posts of both kinds stream in; sessions of each known user on read."""
     posts = sessions.known_posts(
         stream_table(spark, questions_path, "questions", max_files_per_trigger),
@@ -248,13 +253,14 @@ def stream_user_sessions(spark: SparkSession, questions_path: str, answers_path:
 
 
 def stream_validate_answers(spark: SparkSession, answers_path: str, questions: DataFrame, out: str,
-                            max_files_per_trigger: int = 1) -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Answers stream in; valid rows go to ``out/clean``, the others with their reason to ``out/quarantine``.
 
     Returns the rows per reason over both sinks.
     """
     answers = stream_table(spark, answers_path, "answers", max_files_per_trigger)
-    reasons = quality.answer_reasons(answers, questions)
+    asked = questions.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("created_at").alias("created_at"))
+    reasons = quality.answer_reasons(answers, _store(asked, f"{out}/static/question_times"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
