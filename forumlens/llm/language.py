@@ -29,7 +29,7 @@ def learn_languages(docs: DataFrame, texts_per_language: int = 400) -> dict[str,
     Takes about ``texts_per_language`` of them for each language and an equal
     excerpt of each.
     """
-    sample = labelled_sample(docs.select("doc_id", "text", F.col("lang").alias("label")), texts_per_language, 2_000)
+    sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), texts_per_language, 2_000)
     by_language: dict[str, list[bytes]] = {}
     for text, lang in sample:
         by_language.setdefault(lang, []).append(text.lower().encode("utf-8", "replace"))

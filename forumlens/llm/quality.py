@@ -86,9 +86,8 @@ def fit(sample: list[tuple[str, int]], seed: int = 1) -> QualityModel:
 
 def learn_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> QualityModel:
     """Fit on a bounded sample of ``docs`` whose ``quality`` in ``labels`` is 0 or 1."""
-    rows = docs.select("doc_id", "text").join(
-        labels.select("doc_id", F.col("quality").alias("label")).where("label in (0, 1)"), "doc_id")
-    return fit(labelled_sample(rows, per_class))
+    known = labels.select("doc_id", F.col("quality").alias("label")).where("label in (0, 1)")
+    return fit(labelled_sample(docs, known, per_class))
 
 
 def quality_score(spark: SparkSession, model: QualityModel) -> Callable:

@@ -38,7 +38,7 @@ def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every document; a third of the ids is held out from training."""
     docs = table(spark, sf_dir, "documents")
-    model = quality.learn_quality(docs.where(fold(3) != 1), table(spark, sf_dir, "labels"))
+    model = quality.learn_quality(docs, table(spark, sf_dir, "labels").where(fold(3) != 1))
     return _predictions(quality.score_quality(docs, model), fold(3) == 1)
 
 
@@ -82,5 +82,5 @@ def identical_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the ids is held out from training."""
     docs = table(spark, sf_dir, "documents")
-    model = toxicity.learn_toxicity(docs.where(fold(5) != 0), table(spark, sf_dir, "labels"))
+    model = toxicity.learn_toxicity(docs, table(spark, sf_dir, "labels").where(fold(5) != 0))
     return _predictions(toxicity.score_toxicity(docs, model), fold(5) == 0)

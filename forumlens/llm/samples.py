@@ -9,19 +9,21 @@ from pyspark.sql import DataFrame, functions as F
 SCALE = 1 << 30
 
 
-def labelled_sample(rows: DataFrame, most: int, characters: int = 20_000) -> list[tuple[str, object]]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int,
+                    characters: int = 20_000) -> list[tuple[str, object]]:
     """About ``most`` (text, label) pairs of each label at most, in a stable order.
 
-    ``rows`` has ``doc_id``, ``text`` and ``label``, of which there are few.
-    Which rows are taken depends on a hash of their ids alone; of longer texts,
-    the first ``characters`` are used. Rows with a null label are left out.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``label``, with few
+    different labels. Which rows are taken depends on a hash of their ids alone;
+    of longer texts, the first ``characters`` are used. Null labels are left out.
     """
-    rows = rows.where("label is not null")
-    counts = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    labels = labels.where("label is not null")
+    counts = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
     if not counts:
         return []
     share = reduce(lambda found, item: found.when(F.col("label") == item[0], min(1.0, most / item[1]) * SCALE),
                    counts.items(), F)
-    picked = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(SCALE)) < share)
-    found = picked.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, characters).alias("text"), "label")
+    picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(SCALE)) < share)
+    # Broadcast: about ``most`` ids of each label, however many there are in all.
+    found = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, characters).alias("text"), "label")
     return [(r.text, r.label) for r in sorted(found.collect(), key=lambda r: (str(r.doc_id), r.text))]

@@ -27,9 +27,10 @@ WINDOW, STEP = 32, 16  # words
 GRAMS = (4, 6)  # bytes in a character n-gram, the space before a word included
 SLOTS = 1 << 17
 WIDTH, STATE = 12, 8
-SAMPLE = 1_500  # documents of each class, about, that the network is fitted on
-PASSES = 7  # over the chosen windows
-BATCH = 128
+SAMPLE = 2_000  # documents of each class, about, that the network is fitted on
+EXCERPT = 6_000  # characters of each of them
+PASSES = 9  # over the chosen windows
+BATCH, STEPS = 128, 80  # windows in a step; a small sample is learned in at least so many smaller steps a pass
 
 
 def words_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -42,10 +43,9 @@ def words_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     codes[codes < 33] = 32
     # Runs start at the space before a word or inside it; those that reach past its end are cut off there.
     blank = codes == 32
-    owner = np.zeros(len(codes), np.int64)
-    owner[starts - 1] = 1
-    owner = np.cumsum(owner) - 1
-    inside = np.flatnonzero((owner >= 0) & (~blank | np.isin(np.arange(len(codes)), starts - 1)))
+    heads = np.zeros(len(codes), bool)
+    heads[starts - 1] = True
+    inside = np.flatnonzero(~blank | heads)
     grams = []
     for n in GRAMS:
         rolled, alive = np.zeros(len(inside), np.uint64), np.ones(len(inside), bool)
@@ -56,10 +56,18 @@ def words_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
                 alive &= ~blank[at]
         grams.append(mix(rolled * np.uint64(8) + np.uint64(n)) >> np.uint64(47))
     slots = np.stack(grams, axis=1).reshape(-1).astype(np.int32)
-    first = np.searchsorted(owner[inside], np.arange(len(starts))) * len(GRAMS)
+    first = np.searchsorted(inside, starts - 1) * len(GRAMS)
     return (hashes >> np.uint64(47)).astype(np.int32), slots, first, counts
 
 
+def _joined(parts: list[tuple]) -> tuple[np.ndarray, ...]:
+    """The results of :func:`words_of` for several groups of texts as those of one."""
+    words, chars, first, counts = zip(*parts)
+    before = np.cumsum([0, *map(len, chars)])
+    return (np.concatenate(words), np.concatenate(chars),
+            np.concatenate([f + b for f, b in zip(first, before)]), np.concatenate(counts))
+
+
 def windows_of(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word places of all windows (-1: none) and the text of each; a text without words has one empty window."""
     begins = np.cumsum(counts) - counts
@@ -145,10 +153,16 @@ def _gradients(model: ToxicityModel, inputs: np.ndarray, places: np.ndarray, lab
     flat = to_gates.reshape(len(read), -1)
     found["input"], found["input_bias"] = inputs[read].T @ flat, flat.sum(axis=0)
     to_inputs = np.zeros_like(inputs)
-    np.add.at(to_inputs, read, flat @ p["input"].T)
+    _add_rows(to_inputs, read, flat @ p["input"].T)
     return found, to_inputs[:-1]
 
 
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each of ``values`` to its row; repeated rows add up."""
+    cells = (rows[:, None] % len(table)) * table.shape[1] + np.arange(table.shape[1])
+    np.add.at(table.reshape(-1), cells.reshape(-1), values.astype(table.dtype).reshape(-1))
+
+
 def _choose(labels: np.ndarray, text: np.ndarray, scores: np.ndarray | None, rng) -> np.ndarray:
     """Windows to learn from: at first any few of each text, then the worst, and some others of clean texts."""
     chance = rng.random(len(text))
@@ -195,7 +209,8 @@ def _train(sample: list[tuple[str, int]], seed: int) -> ToxicityModel:
         "output": draw(2 * STATE) * bool(sample), "output_bias": np.zeros(1, np.float32)})
     if not sample:
         return model
-    words, chars, first, counts = words_of([text for text, _ in sample])
+    words, chars, first, counts = _joined([words_of([text for text, _ in sample[i:i + 32]])
+                                           for i in range(0, len(sample), 32)])
     places, text = windows_of(counts)
     labels = np.array([label for _, label in sample], np.float32)[text]
     squares = {name: np.zeros_like(w) for name, w in model.layers.items()}
@@ -206,7 +221,7 @@ def _train(sample: list[tuple[str, int]], seed: int) -> ToxicityModel:
         scores = _score_all(model, words, chars, first, places) if turn > 1 else None
         chosen = rng.permutation(_choose(labels, text, scores, rng))
         rate = 1 - turn / PASSES
-        for batch in np.array_split(chosen, -(-len(chosen) // BATCH)):
+        for batch in np.array_split(chosen, min(len(chosen), max(STEPS, -(-len(chosen) // BATCH)))):
             used, local = np.unique(places[batch], return_inverse=True)
             local = local.reshape(-1, WINDOW) - (used[0] < 0)
             used = used[used >= 0]
@@ -225,13 +240,19 @@ def _train(sample: list[tuple[str, int]], seed: int) -> ToxicityModel:
             for table, total, slots, g in ((model.words, tables[0], words[used], to_inputs),
                                            (model.chars, tables[1], grams, spread)):
                 np.add.at(total, slots, (g * g).mean(axis=1))
-                np.add.at(table, slots, -0.1 * rate * g / np.sqrt(total[slots])[:, None])
+                _add_rows(table, slots, -0.1 * rate * g / np.sqrt(total[slots])[:, None])
     return model
 
 
-def _score_all(model: ToxicityModel, words, chars, first, places, size: int = 4096) -> np.ndarray:
-    inputs = model.inputs(words, chars, first)
-    return np.concatenate([model.forward(inputs, places[i:i + size]) for i in range(0, len(places), size)])
+def _score_all(model: ToxicityModel, words, chars, first, places, size: int = 2048) -> np.ndarray:
+    """Scores of all windows, a few at a time; neighbouring windows share the words they read."""
+    ends, scores = np.append(first, len(chars)), []
+    for i in range(0, len(places), size):
+        part = places[i:i + size]
+        low, high = (part[part >= 0].min(), part.max() + 1) if part.max() >= 0 else (0, 0)
+        inputs = model.inputs(words[low:high], chars[ends[low]:ends[high]], first[low:high] - ends[low])
+        scores.append(model.forward(inputs, np.where(part >= 0, part - low, -1)))
+    return np.concatenate(scores)
 
 
 def text_scores(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:
@@ -244,9 +265,8 @@ def text_scores(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> ToxicityModel:
     """Fit on a bounded sample of ``docs`` whose ``toxic`` in ``labels`` is 0 or 1."""
-    rows = docs.select("doc_id", "text").join(
-        labels.select("doc_id", F.col("toxic").alias("label")).where("label in (0, 1)"), "doc_id")
-    return fit(labelled_sample(rows, per_class))
+    known = labels.select("doc_id", F.col("toxic").alias("label")).where("label in (0, 1)")
+    return fit(labelled_sample(docs, known, per_class, EXCERPT))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
