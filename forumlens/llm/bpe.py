@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from forumlens.llm.batches import map_columns
 
-WORDS_KEPT = 800_000  # words remembered by one Python worker
+WORDS_KEPT = 300_000  # words remembered by one Python worker
 END = "￿"  # stands for the end-of-word suffix, one character wide
 
 
