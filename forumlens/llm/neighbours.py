@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from forumlens.session import checkpoint_root
 
 SAMPLE = 20_000  # vectors that centroids are fitted on
-PER_LIST = 200  # vectors in a list before replication
+LEAST_IN_LIST = 100  # vectors in a list on average, before replication
 MOST_LISTS = 4096
 COPIES, BORDER = 4, 1.15  # lists that may hold a vector, and how much farther than the nearest they may be
 DEGREE = 24  # neighbours of a centroid in the graph
@@ -77,7 +77,8 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def build_index(sample: np.ndarray, total: int, longest: float, neighbours: int = 20, seed: int = 5) -> ListIndex:
     """Fit centroids on sampled vectors of a table with ``total`` of them, and measure the search ratio."""
     rng = np.random.default_rng(seed)
-    lists = int(min(MOST_LISTS, max(1, total // PER_LIST), len(sample)))
+    # Half the root: both the lists a query reads and what it compares there grow slower than the table.
+    lists = int(max(1, min(MOST_LISTS, total ** 0.5 / 2, total / LEAST_IN_LIST, len(sample))))
     index = ListIndex(np.empty((0, 0)), np.empty((0, 0), int), longest)
     points = index.lift(sample)
     index.centroids = points[rng.choice(len(points), lists, replace=False)]
@@ -145,7 +146,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     sample = sorted(rows.where(chance).collect()) or rows.limit(1).collect()
     index = spark.sparkContext.broadcast(build_index(np.array([r.vector for r in sample]), total, square ** 0.5, k))
 
-    posted = rows.mapInArrow(_lists(index, as_queries=False), "list int, vec_id long, vector array<double>")
+    posted = rows.mapInArrow(_lists(index, as_queries=False), "list int, vec_id long, vector array<double>").checkpoint()
     parts = (posted.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts")))
     parts = F.broadcast(parts)  # one row for each of at most MOST_LISTS lists
     dealt = (posted.join(parts, "list")
