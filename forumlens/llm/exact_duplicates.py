@@ -44,8 +44,15 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", hashed=content_has
 
 
 def _collided(rows: DataFrame) -> DataFrame:
-    """Rows whose bytes differ from those of their hash group's representative."""
-    repeated = (rows.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    """Rows whose bytes differ from those of their hash group's representative.
+
+    Both joins deal out the same columns by the hash alone, so texts are shuffled
+    once. (An equality of ids would become a second key, hence the bounds.) Rows
+    without an id are not compared.
+    """
+    rows = rows.where("doc_id is not null")
+    repeated = (rows.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
                 .where("n > 1").drop("n"))
-    first = (rows.join(repeated, ["hash", "doc_id"]).groupBy("hash").agg(F.min("text").alias("first_text")))
-    return rows.join(first, "hash").where("text != first_text")
+    first = (rows.join(repeated, "hash").where("doc_id >= first_id and doc_id <= first_id")
+             .groupBy("hash").agg(F.min("first_id").alias("first_id"), F.min("text").alias("first_text")))
+    return rows.join(first, "hash").where("doc_id != first_id and text != first_text")
