@@ -16,6 +16,15 @@ ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string"
          "array<string>": pa.list_(pa.string())}
 
 
+def values_of(column: pa.Array) -> list:
+    """Python values of a column; lists of integers come as numpy arrays, which are far cheaper to make."""
+    if not (pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)):
+        return column.to_pylist()
+    numbers, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+    return [numbers[a:b] if there else None
+            for a, b, there in zip(ends[:-1], ends[1:], column.is_valid().to_pylist())]
+
+
 def map_columns(frame: DataFrame, build: Callable[[], Callable], schema: str) -> DataFrame:
     """Apply a function of columns to every batch of ``frame``.
 
@@ -30,7 +39,7 @@ def map_columns(frame: DataFrame, build: Callable[[], Callable], schema: str) ->
         work = build()
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
-                columns = work(*[c.to_pylist() for c in batch.slice(start, ROWS).columns])
+                columns = work(*[values_of(c) for c in batch.slice(start, ROWS).columns])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, kind) for values, (_, kind) in zip(columns, fields)],
                     names=[name for name, _ in fields])

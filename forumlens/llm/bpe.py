@@ -24,6 +24,7 @@ import os
 import unicodedata
 from array import array
 from functools import lru_cache
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -140,7 +141,9 @@ class Vocabulary:
             return b"".join([known[piece] for piece in pieces])
         except KeyError:
             if len(known) > WORDS_KEPT:
-                known.clear()
+                # Words met first are mostly the frequent ones; the later half goes.
+                for word in list(islice(reversed(known), len(known) // 2)):
+                    del known[word]
             if len(self.pairs) > WORDS_KEPT:
                 self.pairs.clear()
         for piece in pieces:
@@ -197,7 +200,7 @@ def decode(encoded: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
 
     def build():
         tokens = vocabulary(definition.value).tokens
-        return lambda ids, lists: (ids, lists, [" ".join([tokens[i] for i in x or ()]) for x in lists])
+        return lambda ids, lists: (ids, lists, [" ".join([tokens[i] for i in (() if x is None else x.tolist())]) for x in lists])
 
     return map_columns(encoded.select("doc_id", "ids"), build, "doc_id long, ids array<int>, decoded string")
 

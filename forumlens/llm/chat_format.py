@@ -110,7 +110,7 @@ def read_back(examples: DataFrame, tokenizer_path: str | None = None) -> DataFra
                 roles.append([unescape(role) for role, _ in turns])
                 texts.append([unescape(body.removesuffix(END)) for _, body in turns])
                 edges = np.flatnonzero(np.diff(np.array(mask, np.int8), prepend=0, append=0)).reshape(-1, 2)
-                learned.append([unescape(tokenizer.decode(tokens[a:b], skip_special_tokens=False)) for a, b in edges])
+                learned.append([unescape(tokenizer.decode(tokens[a:b].tolist(), skip_special_tokens=False)) for a, b in edges])
             return conv_ids, formatted, roles, texts, learned
         return work
 
