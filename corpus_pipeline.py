@@ -23,19 +23,32 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of identical texts."""
+    """Keep the document with the smallest id of every group of identical texts.
+
+    Of rows that repeat an id, those with the same text become one; other texts under that id stay.
+    """
     found = exact_duplicates.exact_duplicates(docs)
-    left = _without(spark, docs, found.where("not kept"))
-    repeated = _stored(spark, found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    ids = _stored(spark, found.where("doc_id is not null").groupBy("doc_id")
+                  .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"))
+    left = docs.select(COLUMNS).join(ids.where("not kept"), "doc_id", "left_anti").select(COLUMNS)
+    repeated = ids.where("kept").select("doc_id")
     if repeated.isEmpty():
         return left
-    return (left.join(repeated, "doc_id", "left_anti")
-            .unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(COLUMNS))
+    texts = found.where("kept").join(repeated, "doc_id", "left_semi").select("doc_id", "text_sha256").distinct()
+    again = (left.join(repeated, "doc_id", "left_semi")
+             .withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+             .join(texts, ["doc_id", "text_sha256"], "left_semi").dropDuplicates(["doc_id", "text_sha256"]))
+    return left.join(repeated, "doc_id", "left_anti").unionByName(again.select(COLUMNS)).select(COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near-duplicates."""
-    return _without(spark, docs, near_duplicates.near_duplicates(docs).where("not kept"))
+    """Keep one document of every group of near-duplicates.
+
+    Documents are told apart by their ids: texts that share an id stay or go together.
+    Those without an id can't be named and stay.
+    """
+    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
+    return docs.select(COLUMNS).join(_stored(spark, dropped), "doc_id", "left_anti").select(COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,15 +68,10 @@ STAGES = [("quality", keep_good), ("exact duplicates", drop_copies), ("near dupl
 def _stored(spark: SparkSession, ids: DataFrame) -> DataFrame:
     """Ids in a table of known size, so that Spark broadcasts them in joins exactly if they are few."""
     path = work_dir(spark, "ids")
-    ids.select("doc_id").write.parquet(path)
+    ids.write.parquet(path)
     return spark.read.parquet(path)
 
 
-def _without(spark: SparkSession, docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the named ones. Documents without an id can't be named and stay."""
-    return docs.select(COLUMNS).join(_stored(spark, dropped), "doc_id", "left_anti").select(COLUMNS)
-
-
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each result is stored before the next stage reads it."""
     folder = work_dir(spark, "corpus")
