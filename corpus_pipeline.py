@@ -13,6 +13,7 @@ from forumlens.llm.queries import table
 from forumlens.session import work_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+WORDS_KEPT = 300_000  # remembered by a worker while packing; workers still hold memory from earlier stages
 REJECT = 0.5  # documents less likely than this to be good are dropped
 
 
@@ -58,7 +59,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into sequences."""
-    return packing.pack(docs)
+    return packing.pack(docs, words_kept=WORDS_KEPT)
 
 
 STAGES = [("quality", keep_good), ("exact duplicates", drop_copies), ("near duplicates", drop_near_copies),

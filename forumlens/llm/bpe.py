@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from forumlens.llm.batches import map_columns
 
-WORDS_KEPT = 300_000  # words remembered by one Python worker
+WORDS_KEPT = 300_000  # words remembered by one Python worker, about 150 bytes each
 END = "￿"  # stands for the end-of-word suffix, one character wide
 
 
@@ -47,7 +47,7 @@ def byte_symbols() -> dict[int, str]:
 class Vocabulary:
     """A word-level BPE vocabulary file, ready to encode and decode."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, words_kept: int = WORDS_KEPT):
         spec = json.loads(definition)
         model = spec["model"]
         self.suffix = model["end_of_word_suffix"]
@@ -60,6 +60,7 @@ class Vocabulary:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.symbols = str.maketrans({chr(b): c for b, c in byte_symbols().items()})
         self._index(ids, model["merges"])
+        self.words_kept = words_kept
         self.known: dict[str, bytes] = {}
         self.pairs: dict[int, bool] = {}
 
@@ -140,11 +141,11 @@ class Vocabulary:
         try:
             return b"".join([known[piece] for piece in pieces])
         except KeyError:
-            if len(known) > WORDS_KEPT:
+            if len(known) > self.words_kept:
                 # Words met first are mostly the frequent ones; the later half goes.
                 for word in list(islice(reversed(known), len(known) // 2)):
                     del known[word]
-            if len(self.pairs) > WORDS_KEPT:
+            if len(self.pairs) > self.words_kept:
                 self.pairs.clear()
         for piece in pieces:
             if piece not in known:
@@ -164,9 +165,9 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def vocabulary(definition: str) -> Vocabulary:
+def vocabulary(definition: str, words_kept: int = WORDS_KEPT) -> Vocabulary:
     """The vocabulary of a file's content, built once per process."""
-    return Vocabulary(definition)
+    return Vocabulary(definition, words_kept)
 
 
 def read_definition(path: str | None) -> str:
