@@ -43,6 +43,11 @@ def test_plans_are_close_to_the_bound(n):
     assert max(p[4] + p[2] // p[3] for p in places) <= -(-lengths.sum() // 500) + 1
 
 
+def test_thousands_of_empty_texts_share_sequences():
+    places = packing.plan({1: 5000}, 4096)
+    assert sum(p[2] for p in places) == 5000 and max(p[4] + p[2] // p[3] for p in places) == 2
+
+
 def test_packing_leaves_no_gap(odd, empty):
     rows = packing.pack(odd, capacity=64).collect()
     sequences = defaultdict(list)
