@@ -5,7 +5,8 @@ goes to every list that is almost as close as its own, so a query finds it from
 either side. The centroids are few enough to keep in memory as a neighbour graph;
 a search walks this graph and reads only lists whose distance is within a ratio of
 the nearest one's. The ratio isn't guessed: it is the one that covers the wanted
-share of true neighbours in a sample searched by brute force.
+share of true neighbours in a sample searched by brute force. Where these lists hold
+few vectors, the search goes on to the next nearest lists.
 
 Nearness is the inner product. It becomes a distance once every vector is given
 one more coordinate that brings all to the same length. Long lists are dealt out
@@ -29,6 +30,8 @@ MOST_LISTS = 4096
 COPIES, BORDER = 4, 1.15  # lists that may hold a vector, and how much farther than the nearest they may be
 DEGREE = 24  # neighbours of a centroid in the graph
 COVERED = 0.97  # share of true neighbours in the sample that lists within the ratio hold
+SMALLEST = 0.25  # share of the average size below which a list is given up
+SPARE = 4  # times the wanted neighbours that the lists read for a query hold at least
 PART = 4096  # vectors of a list that one task compares at a time
 
 
@@ -74,6 +77,30 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T))
 
 
+def _nearest_lists(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    return np.concatenate([_distances(points[i:i + 2048], centroids).argmin(axis=1) for i in range(0, len(points), 2048)])
+
+
+def balanced_centroids(points: np.ndarray, lists: int, rng: np.random.Generator, rounds: int = 12) -> np.ndarray:
+    """Means of at most ``lists`` groups of points, none of them much smaller than the average.
+
+    The centroid of a small group moves into a large one and splits it. Groups that
+    are still small at the end join their neighbours.
+    """
+    centroids = points[rng.choice(len(points), lists, replace=False)]
+    average = len(points) / lists
+    for i in range(rounds):
+        own = _nearest_lists(points, centroids)
+        order = np.argsort(own, kind="stable")
+        used, first = np.unique(own[order], return_index=True)
+        centroids[used] = np.add.reduceat(points[order], first, axis=0) / np.diff(np.append(first, len(own)))[:, None]
+        sizes = np.bincount(own, minlength=lists)
+        small, crowded = np.flatnonzero(sizes < SMALLEST * average), np.flatnonzero(sizes[own] > average)
+        if i < rounds // 2 and len(crowded):
+            centroids[small] = points[rng.choice(crowded, len(small))]
+    return centroids[np.bincount(_nearest_lists(points, centroids), minlength=lists) >= SMALLEST * average]
+
+
 def build_index(sample: np.ndarray, total: int, longest: float, neighbours: int = 20, seed: int = 5) -> ListIndex:
     """Fit centroids on sampled vectors of a table with ``total`` of them, and measure the search ratio."""
     rng = np.random.default_rng(seed)
@@ -81,14 +108,7 @@ def build_index(sample: np.ndarray, total: int, longest: float, neighbours: int
     lists = int(max(1, min(MOST_LISTS, total ** 0.5 / 2, total / LEAST_IN_LIST, len(sample))))
     index = ListIndex(np.empty((0, 0)), np.empty((0, 0), int), longest)
     points = index.lift(sample)
-    index.centroids = points[rng.choice(len(points), lists, replace=False)]
-    for _ in range(8):
-        own = np.concatenate([_distances(points[i:i + 2048], index.centroids).argmin(axis=1)
-                              for i in range(0, len(points), 2048)])
-        order = np.argsort(own, kind="stable")
-        used, first = np.unique(own[order], return_index=True)
-        means = np.add.reduceat(points[order], first, axis=0) / np.diff(np.append(first, len(own)))[:, None]
-        index.centroids[used] = means
+    index.centroids = balanced_centroids(points, lists, rng)
     index.graph = np.argsort(_distances(index.centroids, index.centroids), axis=1)[:, :DEGREE]
     chosen = rng.choice(len(sample), min(256, len(sample)), replace=False)
     products = sample[chosen] @ sample.T
@@ -96,7 +116,8 @@ def build_index(sample: np.ndarray, total: int, longest: float, neighbours: int
     true = np.argsort(-products, axis=1)[:, :min(neighbours, len(sample) - 1)]
     asked = _distances(query_points(sample[chosen]), index.centroids)
     holds = lists_of(_distances(points[true.reshape(-1)], index.centroids), BORDER, COPIES)
-    by_list = np.repeat(asked, true.shape[1], axis=0) if true.size else np.ones((1, lists))
+    by_list = np.repeat(asked, true.shape[1], axis=0) if true.size else np.ones((1, 1))
+    by_list = np.maximum(by_list, 1e-9)  # a query may lie on a centroid
     reached = np.where(holds, by_list, np.inf).min(axis=1) / by_list.min(axis=1) if true.size else np.ones(1)
     index.ratio = float(np.quantile(reached, COVERED))
     return index
@@ -115,6 +136,16 @@ def lists_of(distances: np.ndarray, ratio: float, most: int | None = None) -> np
     return within
 
 
+def widen(taken: np.ndarray, points: np.ndarray, centroids: np.ndarray, held: np.ndarray, least: int) -> np.ndarray:
+    """``taken`` lists and, where they hold fewer than ``least`` vectors, the next nearest until they do."""
+    short = np.flatnonzero(taken @ held < least)
+    order = np.argsort(_distances(points[short], centroids), axis=1)
+    row, place = np.nonzero(np.cumsum(held[order], axis=1) - held[order] < least)
+    taken = taken.copy()
+    taken[short[row], order[row, place]] = True
+    return taken
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector is neither null nor zero and all its components are finite numbers."""
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -146,13 +177,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     sample = sorted(rows.where(chance).collect()) or rows.limit(1).collect()
     index = spark.sparkContext.broadcast(build_index(np.array([r.vector for r in sample]), total, square ** 0.5, k))
 
-    posted = rows.mapInArrow(_lists(index, as_queries=False), "list int, vec_id long, vector array<double>").checkpoint()
-    parts = (posted.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts")))
-    parts = F.broadcast(parts)  # one row for each of at most MOST_LISTS lists
+    listed = "list int, nearest boolean, vec_id long, vector array<double>"
+    posted = rows.mapInArrow(_lists(index), listed).checkpoint()
+    # Each vector counts in its nearest list only, so that lists read together hold at least the sum.
+    sizes = posted.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"),
+                                       F.count_distinct(F.when(F.col("nearest"), F.col("vec_id"))).alias("held")).collect()
+    held = np.zeros(len(index.value.centroids), np.int64)
+    held[[r.list for r in sizes]] = [r.held for r in sizes]
+    parts = F.broadcast(spark.createDataFrame([(r.list, r.parts) for r in sizes], "list int, parts int"))
     dealt = (posted.join(parts, "list")
              .select("list", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"),
                      F.lit(False).alias("asks"), "vec_id", "vector"))
-    probes = (asked.mapInArrow(_lists(index, as_queries=True), "list int, vec_id long, vector array<double>")
+    probes = (asked.mapInArrow(_lists(index, held, SPARE * k + 1), listed)
               .join(parts, "list")
               .select("list", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"),
                       F.lit(True).alias("asks"), "vec_id", "vector"))
@@ -167,18 +203,25 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _lists(index, as_queries: bool):
+def _lists(index, held: np.ndarray | None = None, least: int = 0):
+    """Lists that store each vector or, given how many vectors lists have, those to read for each query."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         built = index.value
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
                 vectors = _matrix(part.column(1))
-                points = query_points(vectors) if as_queries else built.lift(vectors)
-                ratio, most = (built.ratio, None) if as_queries else (BORDER, COPIES)
-                row, chosen = np.nonzero(lists_of(built.near(points, ratio), ratio, most))
-                yield pa.RecordBatch.from_arrays([pa.array(chosen, pa.int32()), part.column(0).take(pa.array(row)),
-                                                  part.column(1).take(pa.array(row))], names=["list", "vec_id", "vector"])
+                points = built.lift(vectors) if held is None else query_points(vectors)
+                ratio, most = (BORDER, COPIES) if held is None else (built.ratio, None)
+                distances = built.near(points, ratio)
+                taken = lists_of(distances, ratio, most)
+                if held is not None:
+                    taken = widen(taken, points, built.centroids, held, least)
+                row, chosen = np.nonzero(taken)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(chosen, pa.int32()), pa.array(chosen == distances.argmin(axis=1)[row]),
+                     part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row))],
+                    names=["list", "nearest", "vec_id", "vector"])
     return run
 
 

@@ -114,3 +114,13 @@ def test_neighbours_by_brute_force(spark):
     few = table.where("vec_id < 4")
     assert neighbours.nearest(few, few).count() == 12
     assert neighbours.nearest(few.where("false"), few).count() == 0
+
+
+def test_isolated_vectors_have_all_their_neighbours(spark):
+    rng = np.random.default_rng(3)
+    vectors = 0.01 * rng.normal(size=(3000, 64)) + np.eye(64)[0]
+    vectors[::10] = np.repeat(rng.normal(size=(60, 64)), 5, axis=0)  # 60 groups of 5 equal vectors
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.where("vec_id % 10 = 0")).groupBy("query_id").count().collect()
+    assert len(found) == 300 and {r["count"] for r in found} == {20}
