@@ -95,6 +95,23 @@ def test_secrets_follow_assignments(spark):
     assert [len(r.kinds) for r in secret_scan.scan_secrets(docs).orderBy("doc_id").collect()] == [4, 0, 0]
 
 
+@pytest.mark.parametrize("line", [
+    'password: str = "{}"', 'api_key: Optional[str] = "{}"', 'const apiToken: string = "{}"',
+    "private password?: string | null = '{}';", 'var password string = "{}"', "var password vault.Text = `{}`",
+    'let token: Map<string, string[]> = "{}"', 'const apiKey string = "{}"', 'let secret: &\'static str = "{}";', 'const string password = "{}";',
+    'char password[] = "{}";', 'Dim password As String = "{}"', "DECLARE @password VARCHAR(50) = '{}'",
+    'config["password"] = "{}"', 'String password = "{}";', 'password = LATER\nLATER = MORE\nMORE: str = "{}"'])
+def test_secrets_of_typed_and_later_declarations(line):
+    # A credential made up for the test.
+    key = "Zk9x!Qw83_LmNp47RtYv"
+    text = line.format(key)
+    assert key not in secret_scan.redact(text, secret_scan.find_secrets(text))
+
+
+def test_names_that_refer_to_each_other_have_no_secret():
+    assert secret_scan.find_secrets("password = other\nother = password\ntoken: string\nkey = key") == []
+
+
 def test_neighbours_by_brute_force(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(3000, 16)) * rng.uniform(0.5, 2, (3000, 1))
