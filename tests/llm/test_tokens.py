@@ -48,6 +48,12 @@ def test_thousands_of_empty_texts_share_sequences():
     assert sum(p[2] for p in places) == 5000 and max(p[4] + p[2] // p[3] for p in places) == 2
 
 
+def test_few_awkward_lengths_reach_the_bound():
+    histogram = {170: 27, 134: 25, 66: 30, 97: 3, 93: 16, 121: 22, 75: 8, 221: 27}
+    places = packing.plan(histogram, 997)
+    assert max(p[4] + p[2] // p[3] for p in places) == 21 == -(-sum(k * n for k, n in histogram.items()) // 997)
+
+
 def test_packing_leaves_no_gap(odd, empty):
     rows = packing.pack(odd, capacity=64).collect()
     sequences = defaultdict(list)
