@@ -1,9 +1,8 @@
 """Exact duplicates: groups of identical texts, found with built-in functions only.
 
 Rows are grouped by a 128-bit hash of their text. A hash could in principle
-stand for two texts, so the bytes of every member of a group are compared with
-those of the group's representative; should a hash ever fail this, its rows are
-grouped by the text itself.
+stand for two texts, so the different texts of every hash are counted; should a
+hash ever have several, its rows are grouped by the text itself.
 """
 
 from __future__ import annotations
@@ -30,29 +29,24 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", hashed=content_has
     checkpoint_root(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", hashed(text.cast("binary")).alias("hash"), text.alias("text"))
-    collided = _collided(rows).select("hash").distinct().checkpoint()
+    collided = _collided(rows).checkpoint()
     digests = docs.select("doc_id", hashed(text.cast("binary")).alias("hash"), F.sha2(text, 256).alias("text_sha256"))
     if not collided.isEmpty():
         exact = rows.join(collided, "hash", "left_semi").select("doc_id", F.sha2("text", 256).alias("text_sha256"))
         digests = (digests.join(collided, "hash", "left_anti")
                    .unionByName(exact.withColumn("hash", F.encode("text_sha256", "utf-8"))))
     chosen = {"smallest": F.min, "largest": F.max}[keep]("doc_id")
-    groups = digests.groupBy("hash").agg(chosen.alias("keep_id"), F.count("*").alias("group_size"))
+    # Stored, so that the join doesn't depend on how the groups were dealt out and Spark can split a very large one.
+    groups = digests.groupBy("hash").agg(chosen.alias("keep_id"), F.count("*").alias("group_size")).checkpoint()
     return (digests.join(groups, "hash")
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     "text_sha256"))
 
 
 def _collided(rows: DataFrame) -> DataFrame:
-    """Rows whose bytes differ from those of their hash group's representative.
+    """Hashes that stand for more than one text.
 
-    Both joins deal out the same columns by the hash alone, so texts are shuffled
-    once. (An equality of ids would become a second key, hence the bounds.) Rows
-    without an id are not compared.
+    Copies of a text become one row before anything is shuffled, and texts are
+    dealt out by hash and text, so a very common text burdens no single task.
     """
-    rows = rows.where("doc_id is not null")
-    repeated = (rows.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-                .where("n > 1").drop("n"))
-    first = (rows.join(repeated, "hash").where("doc_id >= first_id and doc_id <= first_id")
-             .groupBy("hash").agg(F.min("first_id").alias("first_id"), F.min("text").alias("first_text")))
-    return rows.join(first, "hash").where("doc_id != first_id and text != first_text")
+    return rows.select("hash", "text").distinct().groupBy("hash").count().where("count > 1").select("hash")

@@ -79,3 +79,6 @@ def test_texts_that_share_a_hash_are_told_apart(spark):
     docs = spark.createDataFrame([(1, "ab"), (2, "cd"), (3, "ab"), (4, "x")], "doc_id long, text string")
     got = exact_duplicates(docs, hashed=lambda text: F.encode(F.length(text).cast("string"), "utf-8"))
     assert {(r.doc_id, r.keep_id, r.group_size) for r in got.collect()} == {(1, 1, 2), (3, 1, 2), (2, 2, 1), (4, 4, 1)}
+    docs = spark.createDataFrame([(None, "ab"), (2, "cd"), (5, "xyz"), (5, "uvw")], "doc_id long, text string")
+    got = exact_duplicates(docs, hashed=lambda text: F.encode(F.length(text).cast("string"), "utf-8"))
+    assert [r.group_size for r in got.collect()] == [1] * 4
