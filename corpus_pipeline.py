@@ -45,11 +45,17 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near-duplicates.
 
-    Documents are told apart by their ids: texts that share an id stay or go together.
-    Those without an id can't be named and stay.
+    Texts that share an id are told apart by a hash of id and text. Those without an id can't be named and stay.
     """
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.select(COLUMNS).join(_stored(spark, dropped), "doc_id", "left_anti").select(COLUMNS)
+    repeated = _stored(spark, docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    named = docs.select(*COLUMNS, F.col("doc_id").alias("name"))
+    if not repeated.isEmpty():
+        own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+        named = (named.join(repeated, "doc_id", "left_anti")
+                 .unionByName(named.join(repeated, "doc_id", "left_semi").withColumn("name", own)))
+    found = near_duplicates.near_duplicates(named.select(F.col("name").alias("doc_id"), "text"))
+    dropped = _stored(spark, found.where("not kept").select(F.col("doc_id").alias("name")))
+    return named.join(dropped, "name", "left_anti").select(COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

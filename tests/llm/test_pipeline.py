@@ -47,6 +47,14 @@ def test_one_of_each_group_of_near_copies_stays(spark, folder):
     assert {r.doc_id for r in found.collect()} == {1, 3, None}
 
 
+def test_a_near_copy_takes_no_other_text_of_its_id_along(spark, folder):
+    words = [f"w{i}" for i in range(60)]
+    copy, other = " ".join(words[:-1] + ["x"]), "a text of its own under the same id"
+    rows = [(1, " ".join(words)), (2, copy), (2, other), (3, "something else altogether")]
+    found = corpus_pipeline.drop_near_copies(spark, documents(spark, rows), folder)
+    assert kept(found) == sorted([rows[0], rows[2], rows[3]], key=str)
+
+
 def test_masked_texts_have_new_lengths(spark, folder):
     # A password made up for the test.
     rows = [(1, "password = hunter2hunter2 and more"), (2, "nothing here"), (3, None)]
