@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from forumlens.llm import (
-    bpe, exact_duplicates, language, near_duplicates as near, neighbours, packing, quality, secret_scan, toxicity,
+    bpe, exact_duplicates, fill_in_middle, language, near_duplicates as near, neighbours, packing, quality, secret_scan, toxicity,
 )
 
 
@@ -84,3 +84,8 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     model = toxicity.learn_toxicity(docs, table(spark, sf_dir, "labels").where(fold(5) != 0))
     return _predictions(toxicity.score_toxicity(docs, model), fold(5) == 0)
+
+
+def middle_last_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and the text rebuilt from it, as digests."""
+    return fill_in_middle.fill_in_middle(table(spark, sf_dir, "documents"), digests=True)
