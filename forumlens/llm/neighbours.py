@@ -32,6 +32,7 @@ DEGREE = 24  # neighbours of a centroid in the graph
 COVERED = 0.97  # share of true neighbours in the sample that lists within the ratio hold
 SMALLEST = 0.25  # share of the average size below which a list is given up
 SPARE = 4  # times the wanted neighbours that the lists read for a query hold at least
+FIRST = 2  # lists a query reads before it knows how near others must be
 PART = 4096  # vectors of a list that one task compares at a time
 
 
@@ -152,6 +153,12 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def few_of_equal(rows: DataFrame, most: int) -> DataFrame:
+    """Each id once and, of vectors that are equal, the ``most`` smallest ids: others can't be among the nearest."""
+    smallest = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    return rows.distinct().withColumn("place", smallest).where(F.col("place") <= most).drop("place")
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` nearest vectors found for every query, by largest inner product.
 
@@ -161,6 +168,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     precision; ties go to the smaller id. Null, zero and non-finite vectors, those
     with a null id and those of another length than most take no part. Of repeated
     rows each id is returned once.
+
+    Equal queries are searched once. A search reads the nearest lists first; from the
+    others it takes only vectors that are at least as near as the last one it needs.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
@@ -171,53 +181,67 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     widths = sorted(widths.collect(), key=lambda r: (-r.n, r.width))
     if not widths:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width, total, square = widths[0]
+    width, _, square = widths[0]
     rows, asked = [t.where(F.size("vector") == width) for t in clean]
+    rows = few_of_equal(rows, k + 1).checkpoint()
+    total = rows.count()
     chance = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(min(1.0, SAMPLE / total) * (1 << 30))
-    sample = sorted(rows.where(chance).collect()) or rows.limit(1).collect()
-    index = spark.sparkContext.broadcast(build_index(np.array([r.vector for r in sample]), total, square ** 0.5, k))
+    sample = rows.where(chance).toArrow() if total > 1 else rows.toArrow()
+    sample = sample if len(sample) else rows.limit(1).toArrow()
+    ids, sampled = sample["vec_id"].to_numpy(), _matrix(sample["vector"].combine_chunks())
+    index = spark.sparkContext.broadcast(build_index(sampled[np.argsort(ids)], total, square ** 0.5, k))
 
-    listed = "list int, nearest boolean, vec_id long, vector array<double>"
-    posted = rows.mapInArrow(_lists(index), listed).checkpoint()
+    posted = rows.mapInArrow(_lists(index), "list int, nearest boolean, vec_id long, vector array<double>").checkpoint()
     # Each vector counts in its nearest list only, so that lists read together hold at least the sum.
     sizes = posted.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"),
-                                       F.count_distinct(F.when(F.col("nearest"), F.col("vec_id"))).alias("held")).collect()
+                                       F.count_if("nearest").alias("held")).collect()
     held = np.zeros(len(index.value.centroids), np.int64)
     held[[r.list for r in sizes]] = [r.held for r in sizes]
     parts = F.broadcast(spark.createDataFrame([(r.list, r.parts) for r in sizes], "list int, parts int"))
     dealt = (posted.join(parts, "list")
              .select("list", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"),
-                     F.lit(False).alias("asks"), "vec_id", "vector"))
-    probes = (asked.mapInArrow(_lists(index, held, SPARE * k + 1), listed)
-              .join(parts, "list")
-              .select("list", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"),
-                      F.lit(True).alias("asks"), "vec_id", "vector"))
-    found = (dealt.unionByName(probes).repartition("list", "part").sortWithinPartitions("list", "part", "asks")
-             .mapInArrow(_compare(k), "query_id long, vec_id long, score double").distinct())
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+                     F.lit(False).alias("asks"), "vec_id", F.lit(0.0).alias("least"), "vector"))
+
+    def search(wanted: DataFrame, first: bool) -> DataFrame:
+        """The best ``k + 1`` of every list that is read, if they reach ``least``."""
+        probes = (wanted.mapInArrow(_lists_to_read(index, held, SPARE * k + 1, first),
+                                    "list int, vec_id long, least double, vector array<double>")
+                  .join(parts, "list").select("list", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"),
+                                              F.lit(True).alias("asks"), "vec_id", "least", "vector"))
+        return (dealt.unionByName(probes).repartition("list", "part").sortWithinPartitions("list", "part", "asks")
+                .mapInArrow(_compare(k + 1), "query_id long, vec_id long, score double"))
+
+    def best(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1)
+
+    wanted = asked.groupBy("vector").agg(F.min("vec_id").alias("vec_id")).checkpoint()
+    near = best(search(wanted.select("vec_id", F.lit(float("-inf")).alias("least"), "vector"), first=True)).checkpoint()
+    reached = near.where(F.col("rank") == k + 1).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+    further = wanted.join(reached, "vec_id", "left").select(
+        "vec_id", F.coalesce("least", F.lit(float("-inf"))).alias("least"), "vector")
+    found = best(near.drop("rank").unionByName(search(further, first=False)))
+    ranked = found.groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("found"))
+    answers = wanted.join(ranked, F.col("vec_id") == F.col("query_id")).select("vector", "found").checkpoint()
+    others = F.slice(F.filter("found", lambda f: f["vec_id"] != F.col("query_id")), 1, k)
+    return (asked.distinct().withColumnRenamed("vec_id", "query_id").join(answers, "vector")
+            .select("query_id", F.posexplode(others).alias("place", "hit"))
+            .select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", "hit.score"))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _lists(index, held: np.ndarray | None = None, least: int = 0):
-    """Lists that store each vector or, given how many vectors lists have, those to read for each query."""
+def _lists(index):
+    """Lists that store each vector."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         built = index.value
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                vectors = _matrix(part.column(1))
-                points = built.lift(vectors) if held is None else query_points(vectors)
-                ratio, most = (BORDER, COPIES) if held is None else (built.ratio, None)
-                distances = built.near(points, ratio)
-                taken = lists_of(distances, ratio, most)
-                if held is not None:
-                    taken = widen(taken, points, built.centroids, held, least)
-                row, chosen = np.nonzero(taken)
+                distances = built.near(built.lift(_matrix(part.column(1))), BORDER)
+                row, chosen = np.nonzero(lists_of(distances, BORDER, COPIES))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(chosen, pa.int32()), pa.array(chosen == distances.argmin(axis=1)[row]),
                      part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row))],
@@ -225,12 +249,35 @@ def _lists(index, held: np.ndarray | None = None, least: int = 0):
     return run
 
 
+def _lists_to_read(index, held: np.ndarray, least: int, first: bool):
+    """Lists that are read for each query: the ``FIRST`` nearest, or all others that it needs.
+
+    ``held`` tells how many vectors each list has; together they hold at least ``least``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        built = index.value
+        for batch in batches:
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
+                points = query_points(_matrix(part.column(2)))
+                distances = built.near(points, built.ratio)
+                taken = widen(lists_of(distances, built.ratio), points, built.centroids, held, least)
+                last = min(FIRST, distances.shape[1]) - 1
+                nearest = distances <= np.partition(distances, last, axis=1)[:, [last]]
+                taken &= nearest == first
+                row, chosen = np.nonzero(taken)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(chosen, pa.int32()), *[part.column(i).take(pa.array(row)) for i in range(3)]],
+                    names=["list", "vec_id", "least", "vector"])
+    return run
+
+
 def _compare(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, ids, vectors = None, [], []
         for batch in batches:
-            lists, parts, asks, names = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)]
-            rows = _matrix(batch.column(4))
+            lists, parts, asks, names, least = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(5)]
+            rows = _matrix(batch.column(5))
             edges = np.flatnonzero((np.diff(lists) != 0) | (np.diff(parts) != 0) | (np.diff(asks.astype(int)) != 0)) + 1
             for a, b in zip([0, *edges], [*edges, batch.num_rows]):
                 if a == b:
@@ -243,20 +290,26 @@ def _compare(k: int):
                 elif ids:
                     ids, vectors = [np.concatenate(ids)], [np.concatenate(vectors)]
                     for i in range(a, b, 256):
-                        yield _nearest_in(names[i:min(b, i + 256)], rows[i:min(b, i + 256)], ids[0], vectors[0], k)
+                        j = min(b, i + 256)
+                        yield _nearest_in(names[i:j], rows[i:j], least[i:j], ids[0], vectors[0], k)
     return run
 
 
-def _nearest_in(query_ids, queries, ids, vectors, k: int) -> pa.RecordBatch:
-    """The k nearest of one block for each query; products of equal vectors are equal to the last bit."""
-    rough = np.where(query_ids[:, None] == ids, -np.inf, queries @ vectors.T)
-    found = []
-    for query_id, query, products in zip(query_ids, queries, rough):
-        least = np.partition(products, -k)[-k] if len(products) > k else -np.inf
-        close = np.flatnonzero((products >= least - 1e-9 * max(1.0, abs(least))) & np.isfinite(products)) \
-            if np.isfinite(least) else np.flatnonzero(np.isfinite(products))
-        exact = (vectors[close] * query).sum(axis=1)
-        best = np.lexsort((ids[close], -exact))[:k]
-        found.append((np.full(len(best), query_id), ids[close][best], exact[best]))
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), t) for c, t in zip(
-        zip(*found), (pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "vec_id", "score"])
+def _nearest_in(query_ids, queries, least, ids, vectors, k: int) -> pa.RecordBatch:
+    """The k nearest of one block for each query, if their products reach ``least``.
+
+    Products of equal vectors are equal to the last bit.
+    """
+    rough = queries @ vectors.T
+    if rough.shape[1] > k:
+        least = np.maximum(least, np.partition(rough, -k, axis=1)[:, -k])
+    slack = 1e-9 * np.maximum(1.0, np.abs(np.where(np.isfinite(least), least, 0)))
+    row, close = np.nonzero(rough >= (least - slack)[:, None])
+    exact = (vectors[close] * queries[row]).sum(axis=1)
+    order = np.lexsort((ids[close], -exact, row))
+    row, close, exact = row[order], close[order], exact[order]
+    first = np.searchsorted(row, np.arange(len(queries)))
+    top = np.arange(len(row)) - first[row] < k
+    return pa.RecordBatch.from_arrays(
+        [pa.array(query_ids[row[top]], pa.int64()), pa.array(ids[close[top]], pa.int64()), pa.array(exact[top], pa.float64())],
+        names=["query_id", "vec_id", "score"])

@@ -141,3 +141,21 @@ def test_isolated_vectors_have_all_their_neighbours(spark):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     found = neighbours.nearest(table, table.where("vec_id % 10 = 0")).groupBy("query_id").count().collect()
     assert len(found) == 300 and {r["count"] for r in found} == {20}
+
+
+def test_a_vector_repeated_thousands_of_times(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(6000, 8))
+    vectors[500:5500] = vectors[500]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows[:50], "vec_id long, embedding array<double>")
+    asked = table.where("vec_id IN (0, 500, 505, 520, 521, 5499, 5600)")
+    found = {}
+    for r in neighbours.nearest(table, asked).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.rank, r.vec_id, r.score))
+    assert len(found) == 7
+    for q in (500, 505, 520, 521, 5499):
+        products = (vectors * vectors[q]).sum(axis=1)
+        products[q] = -np.inf
+        best = np.lexsort((np.arange(6000), -products))[:20]
+        assert found[q] == [(i + 1, v, products[v]) for i, v in enumerate(best)]
