@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, functions as F
 from forumlens.llm.batches import map_columns
 
 WORDS_KEPT = 300_000  # words remembered by one Python worker, about 150 bytes each
+LONGEST_KEPT = 32  # characters of a word that is remembered; longer ones, as in text without spaces, are rarely met again
 END = "￿"  # stands for the end-of-word suffix, one character wide
 
 
@@ -147,20 +148,26 @@ class Vocabulary:
                     del known[word]
             if len(self.pairs) > self.words_kept:
                 self.pairs.clear()
+        found = []
         for piece in pieces:
-            if piece not in known:
-                known[piece] = self._encode_piece(piece)
-        return b"".join([known[piece] for piece in pieces])
+            if (ids := known.get(piece)) is None:
+                ids = self._encode_piece(piece)
+                if len(piece) <= LONGEST_KEPT:
+                    known[piece] = ids
+            found.append(ids)
+        return b"".join(found)
 
     def _encode_piece(self, piece: str) -> bytes:
         if not piece.isascii():
             piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ")
         found = []
         for word in self.words.findall(piece.lower()):
-            if word not in self.known:
+            if (ids := self.known.get(word)) is None:
                 shown = word.encode().decode("latin-1").translate(self.symbols)
-                self.known[word] = array("I", self.encode_word(shown)).tobytes()
-            found.append(self.known[word])
+                ids = array("I", self.encode_word(shown)).tobytes()
+                if len(word) <= LONGEST_KEPT:
+                    self.known[word] = ids
+            found.append(ids)
         return b"".join(found)
 
 

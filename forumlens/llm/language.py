@@ -9,7 +9,9 @@ is marked unreliable.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from functools import lru_cache
+from itertools import chain
 
 import zstandard
 from pyspark.sql import DataFrame, functions as F
@@ -20,21 +22,41 @@ from forumlens.llm.samples import labelled_sample
 UNKNOWN = "und"
 DICTIONARY = 1 << 15  # bytes of text per language
 CHUNK = 2_000  # characters compressed at a time, so that the dictionary counts throughout a text
+PASSAGE, GROUP = 80, 5  # characters of a passage in a dictionary, and of the letter groups that it is chosen by
 MARGIN = 0.01  # a language must beat the runner-up by this share of the size
 
 
 def learn_languages(docs: DataFrame, texts_per_language: int = 400) -> dict[str, bytes]:
     """Raw-content dictionaries from documents with a known ``lang``.
 
-    Takes about ``texts_per_language`` of them for each language and an equal
-    excerpt of each.
+    Takes about ``texts_per_language`` of them for each language, reads them whole
+    and keeps the passages that stand best for all of their text.
     """
-    sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), texts_per_language, 2_000)
-    by_language: dict[str, list[bytes]] = {}
+    sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), texts_per_language)
+    by_language: dict[str, list[str]] = {}
     for text, lang in sample:
-        by_language.setdefault(lang, []).append(text.lower().encode("utf-8", "replace"))
-    return {lang: b"\n".join(t[:max(64, DICTIONARY // len(texts))] for t in texts)[-DICTIONARY:]
-            for lang, texts in sorted(by_language.items())}
+        by_language.setdefault(lang, []).append(text.lower())
+    return {lang: typical_passages(texts) for lang, texts in sorted(by_language.items())}
+
+
+def typical_passages(texts: list[str], size: int = DICTIONARY) -> bytes:
+    """Passages of the texts, ``size`` bytes at most, that hold their most frequent letter groups.
+
+    The texts are cut into passages, and these into as many equal shares as there is
+    room for. Each share gives the passage whose letter groups are the most frequent ones
+    that no passage before it has.
+    """
+    groups = lambda passage: {passage[i:i + GROUP] for i in range(len(passage) - GROUP + 1)}
+    passages = [text[i:i + PASSAGE] for text in texts for i in range(0, len(text), PASSAGE)]
+    counts = Counter(chain.from_iterable(map(groups, passages)))
+    room = max(1, size // PASSAGE)
+    share, chosen = -(-len(passages) // room), []
+    for i in range(0, len(passages), max(1, share)):
+        best = max(passages[i:i + share], key=lambda passage: sum(map(counts.__getitem__, groups(passage))))
+        for group in groups(best):
+            counts[group] = 0
+        chosen.append(best)
+    return "".join(chosen).encode("utf-8", "replace")[-size:]
 
 
 @lru_cache(maxsize=2)

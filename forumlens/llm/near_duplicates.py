@@ -8,7 +8,7 @@ side by side in memory, so a signature is the minimum of a few rows.
 Documents with equal shingle sets are first reduced to one. Signatures are cut
 into bands; sets that agree on a whole band are candidates. Candidates are
 gathered into families through the smallest member of each band, and every pair
-inside a family is examined: by signature first, then by the full sets. Large
+inside a family is examined: by a bound on the overlap first, then by the full sets. Large
 families are dealt out as pairs of blocks, so no task holds a whole one.
 """
 
@@ -27,7 +27,7 @@ from forumlens.session import checkpoint_root
 
 PLACES = 1 << 20
 BANDS, ROWS = 45, 6  # a pair at similarity 0.8 shares no band with probability 1.1e-6
-LIKELY = 0.12  # signatures that agree this much less than the threshold are five deviations off
+SHARES = 256  # parts of a shingle set, by hash, whose sizes bound how much two sets can share
 BLOCK = 512  # documents of a family in one block
 _ranks: tuple[np.ndarray, np.ndarray] | None = None
 
@@ -129,6 +129,7 @@ def _links_in_families(docs: DataFrame, families: DataFrame, shingle_words: int,
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     members = families.join(sizes, "component").select("node", "component", "blocks", block.alias("block"))
     dealt = (docs.select("doc_id", "text").join(members, F.col("doc_id") == F.col("node"))
+             .select("component", "doc_id", "text", "block", "blocks").distinct()
              .select("component", "doc_id", "text", "block", F.explode(F.expr("sequence(0, blocks - 1)")).alias("with"))
              .select("component", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"),
                      "block", "doc_id", "text"))
@@ -165,8 +166,7 @@ def linked_pairs(group: list[tuple], shingle_words: int, percent: int) -> list[t
     blocks, ids, texts = zip(*group)
     sets = shingle_sets(list(texts), shingle_words)
     sizes = np.array([len(s) for s in sets])
-    signs = np.stack([signature(s) if len(s) else np.zeros(BANDS * ROWS, np.uint32) for s in sets]) \
-        if len(group) > 6 else None
+    shares = np.stack([np.bincount((s % np.uint64(SHARES)).astype(np.int64), minlength=SHARES) for s in sets])
     apart = np.array([-1 if b is None else b for b in blocks])
     leader = list(range(len(group)))
 
@@ -180,10 +180,11 @@ def linked_pairs(group: list[tuple], shingle_words: int, percent: int) -> list[t
         rest = np.arange(a + 1, len(group))
         small, large = np.minimum(sizes[a], sizes[rest]), np.maximum(sizes[a], sizes[rest])
         rest = rest[(100 * small >= percent * large) & (small > 0) & ((apart[rest] != apart[a]) | (apart[rest] < 0))]
-        if signs is not None:
-            alike = (signs[rest] == signs[a]).mean(axis=1)
-            order = np.argsort(-alike, kind="stable")
-            rest = rest[order][alike[order] >= percent / 100 - LIKELY]
+        # Sets share no more shingles than their parts could: this bounds the overlap, so no link is missed.
+        most = np.minimum(shares[rest], shares[a]).sum(axis=1)
+        order = np.argsort(-most, kind="stable")
+        order = order[(100 + percent) * most[order] >= percent * (sizes[a] + sizes[rest[order]])]
+        rest = rest[order]
         for b in rest.tolist():
             if find(a) != find(b) and similar(sets[a], sets[b], percent):
                 leader[find(b)] = find(a)

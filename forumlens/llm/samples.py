@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, functions as F
 SCALE = 1 << 30
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, most: int,
-                    characters: int = 20_000) -> list[tuple[str, object]]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> list[tuple[str, object]]:
     """About ``most`` (text, label) pairs of each label at most, in a stable order.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``label``, with few
     different labels. Which rows are taken depends on a hash of their ids alone;
-    of longer texts, the first ``characters`` are used. Null labels are left out.
+    their texts are whole. Null labels are left out.
     """
-    labels = labels.where("label is not null")
+    labels = labels.where("label is not null").select("doc_id", "label").distinct()
     counts = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
     if not counts:
         return []
@@ -25,5 +24,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int,
                    counts.items(), F)
     picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(SCALE)) < share)
     # Broadcast: about ``most`` ids of each label, however many there are in all.
-    found = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, characters).alias("text"), "label")
+    found = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(picked), "doc_id")
+             .select("doc_id", "text", "label"))
     return [(r.text, r.label) for r in sorted(found.collect(), key=lambda r: (str(r.doc_id), r.text))]

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -105,8 +107,10 @@ def find_secrets(text: str | None) -> list[Secret]:
         found += [Secret(m.start(), 1, m.end(), *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
     if "=" in text or ":" in text:
         found += [Secret(m.start(), 0, m.end(), *m.span(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
-        found += [s for s in assigned_literals(text)
-                  if not any(f.start <= s.start and s.end <= f.end for f in found)]
+        found.sort()
+        starts, reach = [f.start for f in found], list(accumulate((f.end for f in found), max))
+        covered = lambda s: (i := bisect_right(starts, s.start)) and reach[i - 1] >= s.end
+        found += [s for s in assigned_literals(text) if not covered(s)]
     return sorted(found)
 
 

@@ -14,6 +14,7 @@ clean texts what to leave alone.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,14 +29,17 @@ GRAMS = (4, 6)  # bytes in a character n-gram, the space before a word included
 SLOTS = 1 << 17
 WIDTH, STATE = 12, 8
 SAMPLE = 2_000  # documents of each class, about, that the network is fitted on
-EXCERPT = 6_000  # characters of each of them
+LONG, RUN = 32, 8  # characters of a word that is read in runs, as text without spaces is, and of a run
 PASSES = 9  # over the chosen windows
 BATCH, STEPS = 128, 80  # windows in a step; a small sample is learned in at least so many smaller steps a pass
 
+LONG_WORD, RUNS = re.compile(rf"\S{{{LONG},}}"), re.compile(rf".{{1,{RUN}}}", re.S)
+
 
 def words_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word slots, character slots, first character slot of each word, and words per text."""
-    data = [b" " + (t or "").encode("utf-8", "replace").lower() + b" " for t in texts]
+    parted = [LONG_WORD.sub(lambda word: " ".join(RUNS.findall(word[0])), t or "") for t in texts]
+    data = [b" " + t.encode("utf-8", "replace").lower() + b" " for t in parted]
     joined = b"".join(data)
     starts, hashes = word_hashes(joined)
     counts = np.diff(np.searchsorted(starts, np.cumsum([0] + [len(d) for d in data])))
@@ -266,7 +270,7 @@ def text_scores(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> ToxicityModel:
     """Fit on a bounded sample of ``docs`` whose ``toxic`` in ``labels`` is 0 or 1."""
     known = labels.select("doc_id", F.col("toxic").alias("label")).where("label in (0, 1)")
-    return fit(labelled_sample(docs, known, per_class, EXCERPT))
+    return fit(labelled_sample(docs, known, per_class))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

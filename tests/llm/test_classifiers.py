@@ -1,6 +1,7 @@
 """Classifiers on held-out texts, the secret scan on invented credentials, and neighbours by brute force."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -159,3 +160,24 @@ def test_a_vector_repeated_thousands_of_times(spark):
         products[q] = -np.inf
         best = np.lexsort((np.arange(6000), -products))[:20]
         assert found[q] == [(i + 1, v, products[v]) for i, v in enumerate(best)]
+
+
+def test_many_assignments_in_one_text_are_read_quickly():
+    # Made-up credentials.
+    lines = [f'db_{i}_password = "Xy7{i}q9Zr{i * 7919}"' for i in range(50_000)]
+    start = time.process_time()
+    assert len(secret_scan.find_secrets("\n".join(lines))) == 50_000
+    assert time.process_time() - start < 20
+
+
+def test_toxic_passages_late_in_texts_are_learned(spark):
+    # Invented words; those that mark a text as toxic come only after 20,000 characters.
+    rng = random.Random(6)
+    clean = lambda n: " ".join(rng.choice(("river", "stone", "garden", "paper", "winter")) + rng.choice("abcdef") for _ in range(n))
+    texts = [clean(3000) + (" grobnak vilefrod you grobnak " if i % 2 else " ") + clean(20) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
+    model = toxicity.learn_toxicity(docs, labels)
+    scores = toxicity.text_scores(model, [clean(40) + " vilefrod you grobnak", clean(40), "谢" * 5000])
+    assert scores[0] > scores[1]
+    assert len(toxicity.windows_of(toxicity.words_of(["谢" * 5000])[3])[0]) > 30

@@ -35,9 +35,9 @@ def test_stages_take_odd_rows_and_empty_tables(spark, odd, empty, folder, name,
 
 
 def test_an_id_with_several_texts_loses_only_copies(spark, folder):
-    rows = [(1, "a"), (2, "a"), (2, "b"), (2, "b"), (3, "c"), (4, None), (5, ""), (None, "c")]
+    rows = [(1, "a"), (2, "a"), (2, "b"), (2, "b"), (3, "c"), (4, None), (5, ""), (None, "c"), (None, "z"), (None, "z")]
     found = corpus_pipeline.drop_copies(spark, documents(spark, rows), folder)
-    assert kept(found) == sorted([(1, "a"), (2, "b"), (3, "c"), (4, None), (None, "c")], key=str)
+    assert kept(found) == sorted([(1, "a"), (2, "b"), (3, "c"), (4, None), (None, "z")], key=str)
 
 
 def test_one_of_each_group_of_near_copies_stays(spark, folder):

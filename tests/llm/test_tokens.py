@@ -78,3 +78,10 @@ def test_conversations_read_back(spark):
     assert got == {1: (["user", "assistant", "assistant", "user"], [nasty, "", nasty, ""], [nasty]),
                    2: (["", "assistant"], ["first", " é🙂 \n"], [" é🙂 \n"]), None: (["assistant"], ["x"], ["x"])}
     assert chat_format.format_conversations(table.where("false")).collect() == []
+
+
+def test_text_without_spaces_is_not_remembered(spark):
+    model = bpe.Vocabulary(bpe.read_definition(None))
+    texts = ["".join(chr(0x4E00 + (i * 31 + j * 7) % 20_000) for j in range(400)) for i in range(50)]
+    assert all(map(model.encode, texts))
+    assert sum(map(len, model.known)) < 32 * len(texts)
