@@ -27,8 +27,15 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of identical texts.
 
     Of rows that repeat an id, those with the same text become one; other texts under that id stay.
+    A row without an id stays only as the single row of a text that no row with an id has.
     """
     found = exact_duplicates.exact_duplicates(docs)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    nameless = _stored(spark, found.where("doc_id is null and keep_id is null").select("text_sha256").distinct())
+    if not found.where("doc_id is null").isEmpty():
+        single = (docs.where("doc_id is null").select(*COLUMNS, digest.alias("text_sha256"))
+                  .join(nameless, "text_sha256", "left_semi").dropDuplicates(["text_sha256"]))
+        docs = docs.select(COLUMNS).where("doc_id is not null").unionByName(single.select(COLUMNS))
     ids = _stored(spark, found.where("doc_id is not null").groupBy("doc_id")
                   .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"))
     left = docs.select(COLUMNS).join(ids.where("not kept"), "doc_id", "left_anti").select(COLUMNS)
@@ -37,7 +44,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         return left
     texts = found.where("kept").join(repeated, "doc_id", "left_semi").select("doc_id", "text_sha256").distinct()
     again = (left.join(repeated, "doc_id", "left_semi")
-             .withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+             .withColumn("text_sha256", digest)
              .join(texts, ["doc_id", "text_sha256"], "left_semi").dropDuplicates(["doc_id", "text_sha256"]))
     return left.join(repeated, "doc_id", "left_anti").unionByName(again.select(COLUMNS)).select(COLUMNS)
 
