@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumlens.operators import (
-    contribution, curation, engagement, quality, response, sessions, trends, updates,
+    contribution, curation, engagement, expertise, profiles, quality, response, sessions, terms, trend_breaks, trends,
+    updates, waiting,
 )
 from forumlens.plans.forum import Forum
 from forumlens.session import work_dir
@@ -81,6 +82,17 @@ def approx_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return response.approx_latency_quantiles(Forum(spark, root).first_answers)
 
 
+def answer_wait_curve(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How long questions wait for a good answer, open ones included; stores every top tag's median wait."""
+    f = Forum(spark, root)
+    out = out or work_dir(spark, "answer_wait_curve")
+    waiting.answer_wait_curve(f.curated_questions, f.first_answers, f.questions, f.answers).write.mode(
+        "overwrite").parquet(f"{out}/answer_wait_curve")
+    curve = spark.read.parquet(f"{out}/answer_wait_curve")
+    waiting.median_wait(curve, f.top).write.mode("overwrite").parquet(f"{out}/median_wait")
+    return curve
+
+
 # Engagement
 
 def question_stats_by_tag(spark: SparkSession, root: str) -> DataFrame:
@@ -203,6 +215,17 @@ def trending_tags_sliding(spark: SparkSession, root: str) -> DataFrame:
     return trends.trending_tags_sliding(f.questions, f.tags)
 
 
+def trend_breaks_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Segments of each top tag's monthly questions with a trend line of their own."""
+    return trend_breaks.trend_breaks_by_tag(monthly_tag_usage_filled(spark, root))
+
+
+def distinctive_terms_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """The ten title terms that most set each top tag's questions apart."""
+    f = Forum(spark, root)
+    return terms.distinctive_terms_by_tag(f.questions, f.tag_rows)
+
+
 # Contribution
 
 def _counts(spark: SparkSession, root: str) -> DataFrame:
@@ -251,6 +274,16 @@ def approx_user_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return contribution.approx_user_percentiles(f.curated_questions, f.curated_answers)
 
 
+def expert_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Users by expertise: who answers the people that answer others."""
+    return expertise.expert_ranking(expertise.help_graph(Forum(spark, root).questions, valid_answers(spark, root)))
+
+
+def user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, votes, active period and main subject of every known user."""
+    f = Forum(spark, root)
+    return profiles.user_profiles(f.questions, valid_answers(spark, root), f.tags)
+
 
 # Data quality
 
