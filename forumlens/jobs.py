@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumlens.operators import (
-    contribution, curation, engagement, expertise, profiles, quality, response, sessions, terms, trend_breaks, trends,
+    contribution, corpus, curation, engagement, expertise, profiles, quality, response, sessions, terms, trend_breaks, trends,
     updates, waiting,
 )
 from forumlens.plans.forum import Forum
@@ -291,8 +291,8 @@ def raw_post_validation(spark: SparkSession, root: str, out: str | None = None)
     """Rule violations per raw table; writes quarantine and clean copies under ``out``.
 
     The checked versions of each table are computed once and written (whole
-    rows with bodies do not belong in memory); the quarantine (offending
-    versions with their rules and copies), the clean copy and the counts are
+    rows with bodies do not belong in memory); the quarantine (every
+    offending row with its rules), the clean copy and the counts are
     all read from that written table. The four tables are checked as
     concurrent jobs.
     """
@@ -410,6 +410,28 @@ def train_tag_model(spark: SparkSession, root: str, out: str | None = None) -> D
     return train_and_evaluate(spark, Forum(spark, root), out).quality
 
 
+def train_from_stored_corpus(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the corpus, then train from it alone; one row of progress and held-out quality per round."""
+    from forumlens.plans.corpus_training import train_from_corpus
+    from forumlens.sources.tables import write_curated
+    out = out or work_dir(spark, "train_from_stored_corpus")
+    write_curated({"corpus": Forum(spark, root).corpus}, f"{out}/curated")
+    train_from_corpus(spark, f"{out}/curated", out)
+    return spark.read.parquet(f"{out}/log")
+
+
+def train_dense_tag_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Held-out quality of the tag model on dense text vectors, beside that on word counts."""
+    from forumlens.plans.tag_model import compare_features
+    return compare_features(spark, Forum(spark, root), out or work_dir(spark, "train_dense_tag_model"))
+
+
+def tune_tag_thresholds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each top tag's own decision threshold, stored with the model, and the F1 it gives."""
+    from forumlens.plans.tag_model import tune_thresholds
+    return tune_thresholds(spark, Forum(spark, root), out or work_dir(spark, "tune_tag_thresholds"))
+
+
 def epoch_metrics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validation and test quality after each training round."""
     from forumlens.plans.tag_model import train_and_evaluate
@@ -463,6 +485,20 @@ def summary_metrics(spark: SparkSession, root: str) -> DataFrame:
     return tagging.summary_metrics(label_metrics(spark, root))
 
 
+def corpus_from_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Curated questions and answers as plain-text documents, stored as ``documents.parquet``."""
+    f = Forum(spark, root)
+    documents = corpus.post_documents(f.questions, valid_answers(spark, root), f.tag_rows)
+    return corpus.store_documents(documents, f"{out or work_dir(spark, 'corpus_from_posts')}/documents.parquet")
+
+
+def question_topics_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Ten topics of question texts, learned without tags, and their share of each year's questions."""
+    from forumlens.ml.topics import question_topics_by_year as topics
+    documents = corpus_from_posts(spark, root).where("source = 'question'")
+    return topics(documents, Forum(spark, root).questions)
+
+
 # Pipeline
 
 def _inputs(root: str) -> tuple[str, str, str]:

@@ -110,52 +110,33 @@ def post_update_rules(post_updates: DataFrame, questions: DataFrame, answers: Da
     ])).drop("_known")
 
 
-def with_repeats(checked: DataFrame) -> DataFrame:
-    """Adds ``repeated_row`` to the rules of versions with more than one copy."""
-    return checked.withColumn("_rules", F.when(
-        F.col("_copies") > 1, F.array_append("_rules", F.lit(REPEATED))).otherwise(F.col("_rules")))
-
-
 @dataclass
 class Checked:
-    """Per table: offending versions (with ``rules`` and ``copies``) and clean rows."""
+    """Per table: every offending row with its ``rules``, and clean rows."""
     quarantine: DataFrame
     clean: DataFrame
 
 
 def split_checked(checked: DataFrame) -> Checked:
-    """Offending versions go to quarantine; clean copies keep one row per clean version.
+    """Offending rows go to quarantine; clean copies keep one row per clean version.
 
-    A version whose only fault is repetition is clean once and quarantined
-    for its extra copies.
+    Rows that are equal break the same rules, and all but the first are repeated as well.
+    So a version whose only fault is repetition is clean once and quarantined for its extra copies.
     """
-    checked = with_repeats(checked)
     cols = [c for c in checked.columns if not c.startswith("_")]
-    quarantine = (checked.where(F.size("_rules") > 0)
-                  .select(*cols, F.col("_rules").alias("rules"), F.col("_copies").alias("copies")))
-    only_repeated = F.array_except("_rules", F.array(F.lit(REPEATED)))
-    clean = checked.where(F.size(only_repeated) == 0).select(*cols)
-    return Checked(quarantine=quarantine, clean=clean)
+    rows = (checked.where((F.size("_rules") > 0) | (F.col("_copies") > 1))
+            .select(*cols, "_rules", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("_copy")))
+    rules = F.when(F.col("_copy") > 1, F.array_append("_rules", F.lit(REPEATED))).otherwise(F.col("_rules"))
+    return Checked(quarantine=rows.select(*cols, rules.alias("rules")).where(F.size("rules") > 0),
+                   clean=checked.where(F.size("_rules") == 0).select(*cols))
 
 
 def rule_counts(table_name: str, quarantine: DataFrame) -> DataFrame:
-    """``(table_name, rule, n_rows)`` from quarantined versions."""
-    per_rule = quarantine.select(F.explode("rules").alias("rule"), "copies")
-    n = F.when(F.col("rule") == REPEATED, F.col("copies") - 1).otherwise(F.col("copies"))
-    return (per_rule.groupBy("rule").agg(F.sum(n).alias("n_rows"))
+    """``(table_name, rule, n_rows)`` from quarantined rows."""
+    return (quarantine.select(F.explode("rules").alias("rule")).groupBy("rule").agg(F.count("*").alias("n_rows"))
             .select(F.lit(table_name).alias("table_name"), "rule", "n_rows"))
 
 
-def check_all(questions: DataFrame, answers: DataFrame, tags: DataFrame,
-              post_updates: DataFrame) -> dict[str, Checked]:
-    return {
-        "questions": split_checked(question_rules(questions)),
-        "answers": split_checked(answer_rules(answers, questions)),
-        "tags": split_checked(tag_rules(tags, questions)),
-        "post_updates": split_checked(post_update_rules(post_updates, questions, answers)),
-    }
-
-
 def answer_reasons(answers: DataFrame, questions: DataFrame) -> DataFrame:
     """Every raw answer row (repeats kept, body dropped) with why it is kept or dropped.
 
