@@ -33,15 +33,21 @@ LONG, RUN = 32, 8  # characters of a word that is read in runs, as text without
 PASSES = 9  # over the chosen windows
 BATCH, STEPS = 128, 80  # windows in a step; a small sample is learned in at least so many smaller steps a pass
 
-LONG_WORD, RUNS = re.compile(rf"\S{{{LONG},}}"), re.compile(rf".{{1,{RUN}}}", re.S)
+LONG_WORD, RUNS = re.compile(rf"(?<!\S)\S{{{LONG},}}"), re.compile(rf".{{1,{RUN}}}", re.S)
 
 
 def words_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word slots, character slots, first character slot of each word, and words per text."""
-    parted = [LONG_WORD.sub(lambda word: " ".join(RUNS.findall(word[0])), t or "") for t in texts]
-    data = [b" " + t.encode("utf-8", "replace").lower() + b" " for t in parted]
+    data = [b" " + (t or "").encode("utf-8", "replace").lower() + b" " for t in texts]
     joined = b"".join(data)
     starts, hashes = word_hashes(joined)
+    long = starts[np.diff(starts, append=len(joined)) > LONG]
+    if len(long):
+        for i in np.unique(np.searchsorted(np.cumsum([len(d) for d in data]), long, side="right")):
+            parted = LONG_WORD.sub(lambda word: " ".join(RUNS.findall(word[0])), texts[i])
+            data[i] = b" " + parted.encode("utf-8", "replace").lower() + b" "
+        joined = b"".join(data)
+        starts, hashes = word_hashes(joined)
     counts = np.diff(np.searchsorted(starts, np.cumsum([0] + [len(d) for d in data])))
     codes = np.frombuffer(joined, np.uint8).astype(np.uint64)
     codes[codes < 33] = 32
