@@ -4,6 +4,7 @@
     python -m forumlens results QUESTIONS ANSWERS TAGS OUT [--format csv|parquet]
     python -m forumlens result NAME CURATED OUT
     python -m forumlens train TABLES_ROOT OUT
+    python -m forumlens train-corpus CURATED OUT
 
 On a cluster, submit this file with the package shipped alongside:
 ``spark-submit --py-files forumlens.zip forumlens/__main__.py results ...``. ``etl`` writes
@@ -11,7 +12,8 @@ OUT/{questions,answers,corpus} partitioned by tag; ``results`` runs the
 cleaning job and the six published results (OUT/curated, OUT/results) and
 prints the rows written per table; ``result`` refreshes one of them from the stored
 curated tables alone; ``train`` fits and saves the tag model
-from a folder of raw Parquet tables and prints its held-out quality.
+from a folder of raw Parquet tables and prints its held-out quality; ``train-corpus`` trains
+in rounds from the stored corpus alone and prints the log.
 """
 
 from __future__ import annotations
@@ -40,6 +42,9 @@ def main(argv: list[str] | None = None) -> int:
     t = sub.add_parser("train")
     t.add_argument("tables")
     t.add_argument("out")
+    c = sub.add_parser("train-corpus")
+    c.add_argument("curated")
+    c.add_argument("out")
     args = parser.parse_args(argv)
 
     spark = build_session(f"forumlens-{args.command}")
@@ -52,6 +57,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "result":
         from forumlens.plans.etl import publish_result
         publish_result(spark, args.curated, args.out, args.name).show(truncate=False)
+    elif args.command == "train-corpus":
+        from forumlens.plans.corpus_training import train_from_corpus
+        train_from_corpus(spark, args.curated, args.out)
+        spark.read.parquet(f"{args.out}/log").orderBy("round").show(truncate=False)
     else:
         from forumlens.plans.forum import Forum
         from forumlens.plans.tag_model import train_and_evaluate
