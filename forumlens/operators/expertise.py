@@ -18,7 +18,7 @@ from forumlens.session import work_dir
 
 PASSED_ON = 0.85
 STEPS = 6  # between two looks at how much still changes
-SETTLED = 5e-5  # largest share of a user's expertise that the last step may have added
+SETTLED = 2e-4  # largest share of a user's expertise that these steps may have added; later ones add less
 
 
 def help_graph(questions: DataFrame, valid_answers: DataFrame) -> DataFrame:
@@ -49,14 +49,15 @@ def expert_ranking(graph: DataFrame) -> DataFrame:
                                 .alias("user"))
                    .groupBy("user.owner_id").agg(F.sum("user.helped").alias("n_helped")), "users")
 
-    ranked, turn, change = users.select("owner_id", F.lit(1.0).alias("rank"), F.lit(1.0).alias("before")), 0, 1.0
+    own = users.select("owner_id", F.lit(1.0).alias("part"))
+    ranked, turn, change = own.withColumnRenamed("part", "rank"), 0, 1.0
     while change > SETTLED:
+        start = ranked.select("owner_id", F.col("rank").alias("before"))
         for _ in range(STEPS):
-            received = (shares.join(ranked, F.col("asker") == F.col("owner_id"))
-                        .groupBy("helper").agg(F.sum(F.col("share") * F.col("rank")).alias("received")))
-            ranked = (ranked.join(received, F.col("owner_id") == F.col("helper"), "left")
-                      .select("owner_id", (1 + F.coalesce("received", F.lit(0.0))).alias("rank"), F.col("rank").alias("before")))
-        ranked, turn = stored(ranked, f"ranks-{turn}"), turn + 1
-        total, change = ranked.agg(F.sum("rank"), F.max(1 - F.col("before") / F.col("rank"))).first()
-        change = change or 0.0
+            received = shares.join(ranked, F.col("asker") == F.col("owner_id")).select(
+                F.col("helper").alias("owner_id"), (F.col("share") * F.col("rank")).alias("part"))
+            ranked = own.unionByName(received).groupBy("owner_id").agg(F.sum("part").alias("rank"))
+        compared, turn = stored(ranked.join(start, "owner_id"), f"ranks-{turn}"), turn + 1
+        total, change = compared.agg(F.sum("rank"), F.max(1 - F.col("before") / F.col("rank"))).first()
+        ranked, change = compared.select("owner_id", "rank"), change or 0.0
     return ranked.join(users, "owner_id").select("owner_id", "n_helped", (F.col("rank") / F.lit(total)).alias("expertise"))
