@@ -1,10 +1,10 @@
 """Find credentials in text by reading its assignments.
 
 Source code, configuration and prose around them name their secrets: a literal
-matters because of what it is assigned to. The scan reads name-literal pairs
-(``name = "literal"``, ``name: literal``, ``"name": "literal"``), also with a declared
-type between the two, follows names that are assigned to other names, and scores each literal by how sensitive its target
-is and how random it looks. Three fixed shapes are always reported as well:
+matters because of what it is assigned to. The scan lexes a text into name-literal
+pairs, follows names that are assigned to other names, and scores each literal by
+how sensitive its target is and how random it looks; of a literal with several lines
+the most random one counts. Three fixed shapes are always reported as well:
 assignments to the commonest names, access-key ids and long hexadecimal runs.
 """
 
@@ -19,22 +19,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from forumlens.llm.assignments import read_pairs
 from forumlens.llm.batches import column_of, map_columns
 
 KINDS = ("assign", "access", "hex", "literal")  # the first three are the fixed shapes
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-# One type: qualified, generic, an array, a pointer, a reference or optional. Once read, it isn't read in another
-# way, and its arguments end at a single colon, so that the time for a text grows with its length only.
-TYPE = (rf"""(?>[&*]*(?:'\w+[ \t]+)?(?:\[\w*\])*\*?[A-Za-z_][\w.]*(?:::\w+)*"""
-        rf"""(?:\[(?:[^\]\n=:]|::)*+\]+|<(?:[^>\n=:]|::)*+>+|\([\d, ]*\))?[?!]?(?:\[\])*)""")
-DECLARED = (rf"""(?:\[\d*\]|[?!]?[ \t]*:[ \t]*(?:mut[ \t]+)?["']?{TYPE}["']?(?:[ \t]*\|[ \t]*{TYPE})*+(?=[ \t]*=(?![=>]))"""
-            # Without a colon the type comes last only after "var", or if it is one that is never a name.
-            r"""|[ \t]+(?:\*?string|\[\](?:byte|rune|string)|(?i:as[ \t]+string|n?(?:var)?char[ \t]*\(\w+\)))(?=[ \t]*=(?!=)))?""")
-PAIR = re.compile(rf"""(?<![\w.$-])(?:var[ \t]+(\w+)[ \t]+[*\[\]\w.]++(?=[ \t]*=(?!=))|([A-Za-z_$][\w.$-]*+){DECLARED})"""
-                  r"""["'\]]*[ \t]*(?::=|=>|=(?!=)|:(?!:|//))[ \t]*"""
-                  r"""(?:(["'`])((?:(?!\3)[^\\\n]|\\.)*)\3|([^\s"'`,;(){}\[\]<>]+))""")
 # Parts of names, and how strongly each says that the value is secret.
 SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "token": 2, "apikey": 3, "credential": 3,
              "credentials": 3, "private": 2, "access": 1, "auth": 2, "bearer": 2, "key": 1, "api": 1, "signature": 1, "salt": 1}
@@ -67,35 +58,39 @@ def literal_score(value: str) -> float:
 
 def assigned_literals(text: str) -> list[Secret]:
     """Literals whose names, or the names they are passed on to, are sensitive enough."""
-    pairs: list[tuple[str, int, int]] = []  # name, and where its value is
+    pairs = list(read_pairs(text))
     latest: dict[str, int] = {}
     first: dict[str, int] = {}
     source: list[int | None] = []  # the pair that defines the constant on the right
-    for i, match in enumerate(PAIR.finditer(text)):
-        name, bare = match[1] or match[2], match[5]
-        pairs.append((name, *match.span(4 if bare is None else 5)))
-        source.append(latest.get(bare))
-        latest[name] = i
-        first.setdefault(name, i)
+    for i, pair in enumerate(pairs):
+        source.append(latest.get(pair.value) if pair.bare else None)
+        latest[pair.name] = i
+        first.setdefault(pair.name, i)
     ends: dict[int, int] = {}
-    reach: dict[tuple[int, int], int] = {}
-    for i, (name, _, _) in enumerate(pairs):
+    reach: dict[int, int] = {}
+    for i, pair in enumerate(pairs):
         path, at = [], i
         while at not in ends:
             ends[at] = at  # names that only refer to each other end where they meet
             path.append(at)
             following = source[at]
-            if following is None and text[pairs[at][1] - 1] not in "\"'`":  # a constant defined further on
-                following = first.get(text[pairs[at][1]:pairs[at][2]])
+            if following is None and pairs[at].bare:  # a constant defined further on
+                following = first.get(pairs[at].value)
             if following is None:
                 break
             at = following
         end = ends[at]
         ends.update(dict.fromkeys(path, end))
-        span = pairs[end][1:]
-        reach[span] = max(reach.get(span, 0), name_score(name))
-    return [Secret(start, 3, end, start, end) for (start, end), score in reach.items()
-            if score > 1 and (random := literal_score(text[start:end])) and score + random >= LEAST]
+        reach[end] = max(reach.get(end, 0), name_score(pair.name))
+    found = {pairs[i][1:3] for i, score in reach.items() if score > 1
+             and (random := max(map(literal_score, map(str.strip, pairs[i].value.splitlines())), default=0))
+             and score + random >= LEAST}
+    kept, reached = [], 0
+    for start, end in sorted(found, key=lambda span: (span[0], -span[1])):
+        if end > reached:  # else it is a part of the literal before
+            kept.append(Secret(start, 3, end, start, end))
+            reached = end
+    return kept
 
 
 def find_secrets(text: str | None) -> list[Secret]:
@@ -105,7 +100,7 @@ def find_secrets(text: str | None) -> list[Secret]:
     found = [Secret(m.start(), 2, m.end(), *m.span()) for m in HEX.finditer(text)]
     if "AKIA" in text:
         found += [Secret(m.start(), 1, m.end(), *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
-    if "=" in text or ":" in text:
+    if "=" in text or ":" in text or "</" in text:
         found += [Secret(m.start(), 0, m.end(), *m.span(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
         found.sort()
         starts, reach = [f.start for f in found], list(accumulate((f.end for f in found), max))
