@@ -6,10 +6,12 @@ place for each coordinate, ranks them. A shingle's ranks under all shifts lie
 side by side in memory, so a signature is the minimum of a few rows.
 
 Documents with equal shingle sets are first reduced to one. Signatures are cut
-into bands; sets that agree on a whole band are candidates. Candidates are
-gathered into families through the smallest member of each band, and every pair
-inside a family is examined: by a bound on the overlap first, then by the full sets. Large
-families are dealt out as pairs of blocks, so no task holds a whole one.
+into bands; sets that agree on a whole band are candidates. Each candidate is first
+compared with one other, the smallest of those it shares a band with and most like
+it. That connects most groups of near copies, however large, at one comparison a text.
+Families in which candidates are still apart are then examined pair by pair, by a
+bound on the overlap first and then by the full sets. Large families are dealt out
+as pairs of blocks, so no task holds a whole one.
 """
 
 from __future__ import annotations
@@ -103,8 +105,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                          "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
     usable = prints.where("n_shingles > 0 and doc_id is not null")
     sets = usable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
-    links = _links_in_families(docs, _families(sets), shingle_words, percent)
-    found = connected_components(links)
+    candidates = _candidates(sets)
+    linked = connected_components(_links_to_hubs(docs, candidates, shingle_words, percent))
+    more = _links_in_families(docs, candidates, linked, shingle_words, percent)
+    found = connected_components(linked.toDF("a", "b").unionByName(more))
     groups = (sets.select("set_a", "set_b", "first_id")
               .join(found, F.col("first_id") == F.col("node"), "left")
               .select("set_a", "set_b", F.coalesce("component", "first_id").alias("group_id")))
@@ -114,27 +118,59 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                     F.coalesce(known == F.col("doc_id"), F.lit(False)).alias("kept")))
 
 
-def _families(sets: DataFrame) -> DataFrame:
-    """Sets that may be similar, gathered over shared bands: ``node``, ``component``."""
-    banded = sets.select(F.col("first_id"), F.explode("bands").alias("band"))
-    hubs = (banded.groupBy("band").agg(F.min("first_id").alias("hub"), F.count("*").alias("n"))
+def _candidates(sets: DataFrame) -> DataFrame:
+    """Each set with the smallest set of every band it shares, its hubs: ``node``, ``hub``, ``bands`` shared."""
+    banded = sets.select(F.col("first_id").alias("node"), F.explode("bands").alias("band"))
+    hubs = (banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
             .where("n > 1").drop("n"))
-    return connected_components(banded.join(hubs, "band").where("first_id != hub")
-                                .select("first_id", "hub").distinct())
-
-
-def _links_in_families(docs: DataFrame, families: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links that connect, within every family, all documents that any links connect."""
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    members = families.join(sizes, "component").select("node", "component", "blocks", block.alias("block"))
-    dealt = (docs.select("doc_id", "text").join(members, F.col("doc_id") == F.col("node"))
-             .select("component", "doc_id", "text", "block", "blocks").distinct()
-             .select("component", "doc_id", "text", "block", F.explode(F.expr("sequence(0, blocks - 1)")).alias("with"))
-             .select("component", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"),
-                     "block", "doc_id", "text"))
-    keys = ["component", "one", "two"]
-    return (dealt.repartition(*keys).sortWithinPartitions(*keys, "doc_id")
+    return (banded.join(hubs, "band").where("node != hub")
+            .groupBy("node", "hub").agg(F.count("*").alias("bands")).checkpoint())
+
+
+def _links_to_hubs(docs: DataFrame, candidates: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links between documents and the hub that each shares most bands with."""
+    nearest = candidates.groupBy("node").agg(F.max_by("hub", F.struct("bands", -F.col("hub"))).alias("hub"))
+    parts = nearest.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    around = nearest.join(parts, "hub").select(
+        "node", F.col("hub").alias("family"), F.pmod(F.xxhash64("node"), "parts").cast("int").alias("one"), F.lit(1).alias("block"))
+    centres = parts.select(F.col("hub").alias("node"), F.col("hub").alias("family"),
+                           F.explode(F.expr("sequence(0, parts - 1)")).alias("one"), F.lit(0).alias("block"))
+    # No block has the number -1, so a group compares its two blocks: the hub, and the documents around it.
+    return _links(docs, around.unionByName(centres).withColumn("two", F.lit(-1)), shingle_words, percent)
+
+
+def _links_in_families(docs: DataFrame, candidates: DataFrame, linked: DataFrame, shingle_words: int,
+                       percent: int) -> DataFrame:
+    """Links that connect, within every family, all that any links connect and ``linked`` does not yet.
+
+    A family holds all documents that shared bands connect. Its largest linked
+    group is compared with the other documents, but not within itself.
+    """
+    families = connected_components(candidates.select("node", "hub")).withColumnRenamed("component", "family")
+    members = (families.join(linked, "node", "left")
+               .select("node", "family", F.coalesce("component", "node").alias("linked")))
+    sizes = (members.groupBy("family", "linked").agg(F.count("*").alias("n")).groupBy("family")
+             .agg(F.max_by("linked", F.struct("n", -F.col("linked"))).alias("largest"),
+                  F.max("n").alias("n_largest"), F.sum("n").alias("n")).where("n > n_largest"))
+    small = F.col("n") <= BLOCK  # the whole family is one block
+    sizes = sizes.select("family", "largest",
+                         F.when(small, 1).otherwise(F.ceil((F.col("n") - F.col("n_largest")) / BLOCK)).cast("int").alias("others"),
+                         F.when(small, 0).otherwise(F.ceil(F.col("n_largest") / BLOCK)).cast("int").alias("own"))
+    inside = (F.col("linked") == F.col("largest")) & (F.col("own") > 0)
+    spread = F.xxhash64("node")
+    block = F.when(inside, F.col("others") + F.pmod(spread, "own")).otherwise(F.pmod(spread, "others")).cast("int")
+    last = F.when(inside, F.col("others")).otherwise(F.col("others") + F.col("own")) - 1
+    places = (members.join(sizes, "family").select("node", "family", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("with"))
+              .select("node", "family", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"), "block"))
+    return _links(docs, places, shingle_words, percent)
+
+
+def _links(docs: DataFrame, places: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links found by comparing texts in groups ``family``, ``one``, ``two``; those of one ``block`` only if it is both."""
+    keys = ["family", "one", "two"]
+    return (docs.select("doc_id", "text").join(places, F.col("doc_id") == F.col("node"))
+            .select(*keys, "block", "doc_id", "text").distinct()
+            .repartition(*keys).sortWithinPartitions(*keys, "doc_id")
             .mapInArrow(_search(shingle_words, percent), "a long, b long"))
 
 

@@ -3,6 +3,9 @@
 import random
 import re
 
+import pytest
+
+from forumlens.llm import near_duplicates as near
 from forumlens.llm.components import connected_components
 from forumlens.llm.exact_duplicates import exact_duplicates
 from forumlens.llm.near_duplicates import linked_pairs, near_duplicates
@@ -39,7 +42,9 @@ def edited_texts(seed=4):
     return dict(enumerate(texts))
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("block", [3, 512])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near, "BLOCK", block)
     texts = edited_texts()
     sets = {i: shingles(t, 4) for i, t in texts.items()}
     links = [(a, b) for a in sets for b in sets if a < b
@@ -51,6 +56,19 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == {i: (len(sets[i]), want[i], want[i] == i) for i in sets}
 
 
+def test_work_on_a_family_of_near_copies_grows_with_its_size(spark, monkeypatch):
+    compared = []
+    links = near._links
+    monkeypatch.setattr(near, "BLOCK", 10)
+    monkeypatch.setattr(near, "_links", lambda docs, places, *a: compared.append(places.count()) or links(docs, places, *a))
+    words = [f"w{i}" for i in range(300)]
+    for n in (100, 400):
+        docs = spark.createDataFrame([(i, " ".join(words[:i % 300] + [f"x{i}"] + words[i % 300 + 1:])) for i in range(n)],
+                                     "doc_id long, text string")
+        assert {r.component_id for r in near_duplicates(docs).collect()} == {0}
+    assert sum(compared[2:]) <= 5 * sum(compared[:2])
+
+
 def test_blocks_of_a_family_link_only_across(spark):
     text = " ".join(map(str, range(50)))
     assert linked_pairs([(0, 1, text), (0, 2, text), (1, 3, text)], 5, 80) == [(1, 3), (2, 3)]
