@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumlens.operators import (
-    contribution, corpus, curation, engagement, expertise, profiles, quality, response, sessions, terms, trend_breaks, trends,
+    contribution, corpus, curation, engagement, expertise, forecast, profiles, quality, response, sessions, terms, trend_breaks, trends,
     updates, waiting,
 )
 from forumlens.plans.forum import Forum
@@ -220,6 +220,11 @@ def trend_breaks_by_tag(spark: SparkSession, root: str) -> DataFrame:
     return trend_breaks.trend_breaks_by_tag(monthly_tag_usage_filled(spark, root))
 
 
+def forecast_tag_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Expected monthly questions of each top tag for the coming year, and for the last known one as a test."""
+    return forecast.forecast_tag_usage(monthly_tag_usage_filled(spark, root))
+
+
 def distinctive_terms_by_tag(spark: SparkSession, root: str) -> DataFrame:
     """The ten title terms that most set each top tag's questions apart."""
     f = Forum(spark, root)
