@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumlens.operators import (
-    contribution, corpus, curation, engagement, expertise, forecast, profiles, quality, response, sessions, terms, trend_breaks, trends,
+    contribution, corpus, curation, engagement, engagement_history, expertise, forecast, profiles, quality, response, sessions, terms, trend_breaks, trends,
     updates, waiting,
 )
 from forumlens.plans.forum import Forum
@@ -108,6 +108,12 @@ def engagement_by_tag(spark: SparkSession, root: str) -> DataFrame:
     return engagement.engagement_by_tag(f.curated_questions, f.curated_answers)
 
 
+def engagement_history_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement per tag as it stood at the end of every month, by the change feed."""
+    f = Forum(spark, root)
+    return engagement_history.engagement_history_by_tag(f.curated_questions, f.curated_answers, f.post_updates)
+
+
 def answers_per_question_by_tag(spark: SparkSession, root: str) -> DataFrame:
     f = Forum(spark, root)
     return engagement.answers_per_question_by_tag(f.curated_questions, f.curated_answers)

@@ -21,11 +21,14 @@ def _preference(df: DataFrame) -> F.Column:
                     F.col("deleted").alias("d"), F.col("closed_at").alias("c"))
 
 
-def latest_post_state(post_updates: DataFrame) -> DataFrame:
-    """One row per post with a timed change: the preferred latest change."""
+def latest_post_state(post_updates: DataFrame, *within: str) -> DataFrame:
+    """One row per post with a timed change: the preferred latest change.
+
+    ``within`` names further columns, such as a period, of which each value has a row of its own.
+    """
     best = (post_updates.where(F.col("updated_at").isNotNull() & F.col("post_id").isNotNull())
-            .groupBy("post_id").agg(F.max(_preference(post_updates)).alias("_b")))
-    return best.select("post_id", F.col("_b.t").alias("updated_at"), F.col("_b.s").alias("score"),
+            .groupBy("post_id", *within).agg(F.max(_preference(post_updates)).alias("_b")))
+    return best.select("post_id", *within, F.col("_b.t").alias("updated_at"), F.col("_b.s").alias("score"),
                        F.col("_b.c").alias("closed_at"), F.col("_b.d").alias("deleted"))
 
 
