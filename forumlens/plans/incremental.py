@@ -5,7 +5,7 @@ Layout under ``store``::
     raw/<table>/batch=<id>/      each arriving batch of questions, answers, tags
     state/tag_counts/batch=<id>/ rows per tag in that batch (a few rows per tag)
     state/top/                   the top tags the stored curated tables were built with
-    curated/<table>/             curated questions, answers and corpus, partitioned by tag
+    curated/<table>/             curated questions, answers and corpus, in hash buckets of the question id
 
 Storing a batch again replaces its folders, so a restart that replays a batch
 neither loses nor repeats rows.
@@ -15,14 +15,13 @@ depends on its question's rows, its answers, its tag rows and whether each
 of its tags is a top tag, so the affected ids are the questions of the batch,
 the parents of its answers, the questions of its tag rows, and every question
 carrying a tag that entered or left the top set. Those ids are curated again
-from all stored raw rows of those ids; the stored rows of every other id are
-kept as they are (one anti-join), and the union replaces the stored table.
-The top tags come from the per-batch tag counts, which are tiny.
+from all stored raw rows of those ids. Only the buckets of those ids are read
+and replaced, with the rows of their other ids as they were; all other buckets
+keep their files. The top tags come from the per-batch tag counts, which are tiny.
 
 The new contents are materialised with a reliable ``checkpoint()`` before they
-overwrite the stored tables. If a stored table is incomplete (no ``_SUCCESS``
-marker, e.g. the first batch or a write cut short), everything is rebuilt from
-the stored raw batches instead.
+replace stored buckets. If a stored table is incomplete (the first batch, or a
+write cut short), everything is rebuilt from the stored raw batches instead.
 """
 
 from __future__ import annotations
@@ -32,18 +31,15 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from forumlens import schemas
 from forumlens.operators import curation
 from forumlens.session import checkpoint_root
-from forumlens.sources.tables import path_exists, read_table, write_partitioned_by_tag
+from forumlens.sources.buckets import is_whole, read_buckets, replace_buckets, touched_buckets, write_buckets
+from forumlens.sources.tables import path_exists
 
 RAW_TABLES = ("questions", "answers", "tags")
-CURATED_TABLES = ("questions", "answers", "corpus")
+QUESTION_ID = {"questions": "id", "answers": "question_id", "corpus": "id"}
 TAG_COUNTS = schemas.struct(("tag", schemas.S), ("n_rows", schemas.L))
 TOP = schemas.struct(("tag", schemas.S), ("n_rows", schemas.L), ("rank", schemas.I))
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
@@ -100,10 +96,9 @@ def _touched_ids(spark: SparkSession, store: str, batch_id: str,
     return ids.where(F.col("_qid").isNotNull()).distinct()
 
 
-def _replace(spark: SparkSession, store: str, tables: dict[str, DataFrame]) -> None:
-    checkpoint_root(spark)
-    for name, df in tables.items():
-        write_partitioned_by_tag(df.checkpoint(eager=True), f"{store}/curated/{name}")
+def stored_curated(spark: SparkSession, store: str, name: str, buckets: list[int] | None = None) -> DataFrame:
+    """A stored curated table (``questions``, ``answers`` or ``corpus``), or some of its buckets."""
+    return read_buckets(spark, f"{store}/curated/{name}", schemas.CURATED[name], QUESTION_ID[name], buckets)
 
 
 def refresh_curated(spark: SparkSession, store: str, batch_id: str | None = None,
@@ -114,21 +109,20 @@ def refresh_curated(spark: SparkSession, store: str, batch_id: str | None = None
     it (or when a stored table is incomplete) everything is rebuilt.
     """
     new_top = current_top(spark, store, n)
-    complete = all(_complete(spark, f"{store}/curated/{name}") for name in CURATED_TABLES) \
-        and _complete(spark, f"{store}/state/top")
+    complete = path_exists(spark, f"{store}/state/top/_SUCCESS") \
+        and all(is_whole(spark, f"{store}/curated/{name}") for name in QUESTION_ID)
     if batch_id is None or not complete:
-        _replace(spark, store, _curate_ids(spark, store, new_top, None))
+        for name, df in _curate_ids(spark, store, new_top, None).items():
+            write_buckets(df, f"{store}/curated/{name}", QUESTION_ID[name])
     else:
+        checkpoint_root(spark)
         old_top = spark.read.schema(TOP).parquet(f"{store}/state/top")
         touched = _touched_ids(spark, store, batch_id, old_top, new_top).checkpoint(eager=True)
-        fresh = _curate_ids(spark, store, new_top, touched)
-        keys = {"questions": "id", "answers": "question_id", "corpus": "id"}
-        merged = {}
-        for name in CURATED_TABLES:
-            kept = read_table(spark, f"{store}/curated", name).join(
-                touched.withColumnRenamed("_qid", keys[name]), keys[name], "left_anti")
-            merged[name] = kept.unionByName(fresh[name])
-        _replace(spark, store, merged)
+        buckets = touched_buckets(touched, "_qid")
+        for name, fresh in _curate_ids(spark, store, new_top, touched).items():
+            key = QUESTION_ID[name]
+            kept = stored_curated(spark, store, name, buckets).join(touched.withColumnRenamed("_qid", key), key, "left_anti")
+            replace_buckets(kept.unionByName(fresh).checkpoint(eager=True), f"{store}/curated/{name}", key, buckets)
     new_top.write.mode("overwrite").parquet(f"{store}/state/top")
 
 
@@ -137,4 +131,4 @@ def apply_batch(spark: SparkSession, batch: dict[str, DataFrame], store: str, ba
     """Store a batch, bring the curated tables up to date, and return the stored curated answers."""
     store_batch(batch, store, batch_id)
     refresh_curated(spark, store, batch_id, n)
-    return read_table(spark, f"{store}/curated", "answers")
+    return stored_curated(spark, store, "answers")

@@ -2,10 +2,12 @@
 
 Layout under a table root ``out``::
 
-    out/curated_unmerged/    curated questions as curated, partitioned by tag
-    out/curated_questions/   the same after all changes so far, partitioned by tag
-    out/post_state/          latest state per post id (the change feed, merged),
-                             partitioned by a hash bucket of the post id
+    out/curated_unmerged/    curated questions as curated
+    out/curated_questions/   the same after all changes so far
+    out/post_state/          latest state per post id (the change feed, merged)
+
+All three are kept in hash buckets of the post id, and a feed reads and rewrites
+only the buckets of the posts it names.
 
 Applying a feed first merges it into ``post_state`` with the idempotent
 "preferred latest change" maximum, then derives curated questions anew from the
@@ -21,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from forumlens import schemas
 from forumlens.operators import updates
 from forumlens.session import checkpoint_root
-from forumlens.sources.tables import path_exists, write_partitioned_by_tag
+from forumlens.sources.buckets import BUCKETS, bucket_of, is_whole, read_buckets, replace_buckets, touched_buckets, write_buckets
+from forumlens.sources.tables import path_exists
 
 STATE_SCHEMA = schemas.struct(
     ("post_id", schemas.S), ("updated_at", schemas.TS), ("score", schemas.L),
@@ -30,20 +33,12 @@ STATE_SCHEMA = schemas.struct(
 
 def store_curated_questions(curated_questions: DataFrame, out: str) -> str:
     """Store curated questions as the start of later merges; returns the path of the merged table."""
-    write_partitioned_by_tag(curated_questions, f"{out}/curated_unmerged")
-    unmerged = curated_questions.sparkSession.read.schema(schemas.CURATED_QUESTIONS).parquet(f"{out}/curated_unmerged")
-    write_partitioned_by_tag(unmerged, f"{out}/curated_questions")
+    spark, unmerged = curated_questions.sparkSession, f"{out}/curated_unmerged"
+    write_buckets(curated_questions, unmerged, "id")
+    write_buckets(read_buckets(spark, unmerged, schemas.CURATED_QUESTIONS, "id"), f"{out}/curated_questions", "id")
     return f"{out}/curated_questions"
 
 
-BUCKETS = 64
-
-
-def state_bucket(post_id: F.Column | str, buckets: int = BUCKETS) -> F.Column:
-    """Storage bucket of a post id (stable across runs and engines' partitioning)."""
-    return F.pmod(F.xxhash64(F.col(post_id) if isinstance(post_id, str) else post_id), F.lit(buckets))
-
-
 def read_states(spark: SparkSession, out: str) -> DataFrame:
     """The stored post states (one row per post id)."""
     path = f"{out}/post_state"
@@ -62,7 +57,7 @@ def upsert_states(spark: SparkSession, changes: DataFrame, out: str, buckets: in
     """
     checkpoint_root(spark)
     path = f"{out}/post_state"
-    latest = updates.latest_post_state(changes).withColumn("bucket", state_bucket("post_id", buckets))
+    latest = updates.latest_post_state(changes).withColumn("bucket", bucket_of("post_id", buckets))
     latest = latest.checkpoint(eager=True)
     touched = latest.select("bucket").distinct()
     if path_exists(spark, path):
@@ -71,7 +66,7 @@ def upsert_states(spark: SparkSession, changes: DataFrame, out: str, buckets: in
     else:
         stored = spark.createDataFrame([], STATE_SCHEMA)
     merged = (updates.merge_states(stored, latest.select(*STATE_SCHEMA.names))
-              .withColumn("bucket", state_bucket("post_id", buckets))
+              .withColumn("bucket", bucket_of("post_id", buckets))
               .checkpoint(eager=True))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
@@ -81,10 +76,12 @@ def upsert_states(spark: SparkSession, changes: DataFrame, out: str, buckets: in
 def merge_feed_into_curated(spark: SparkSession, changes: DataFrame, out: str) -> DataFrame:
     """Bring the stored curated questions up to date with a change feed; returns the stored table.
 
-    Running again with the same feed changes nothing, and feeds may arrive in any order.
+    Running again with the same feed changes nothing, and feeds may arrive in any order. After a merge
+    that was cut short, all buckets are derived anew.
     """
-    states = upsert_states(spark, changes, out)
     path = f"{out}/curated_questions"
-    unmerged = spark.read.schema(schemas.CURATED_QUESTIONS).parquet(f"{out}/curated_unmerged")
-    write_partitioned_by_tag(updates.apply_post_states(unmerged, states), path)
-    return spark.read.schema(schemas.CURATED_QUESTIONS).parquet(path)
+    touched = touched_buckets(changes, "post_id") if is_whole(spark, path) else list(range(BUCKETS))
+    states = upsert_states(spark, changes, out).where(bucket_of("post_id").isin(touched))
+    unmerged = read_buckets(spark, f"{out}/curated_unmerged", schemas.CURATED_QUESTIONS, "id", touched)
+    replace_buckets(updates.apply_post_states(unmerged, states), path, "id", touched)
+    return read_buckets(spark, path, schemas.CURATED_QUESTIONS, "id")

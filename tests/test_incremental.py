@@ -8,9 +8,14 @@ with batch three.
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from forumlens import schemas
 from forumlens.operators import curation
+from forumlens.plans import maintenance
 from forumlens.plans.incremental import apply_batch
+from forumlens.sources import buckets
 
 from support import spark_rows
 
@@ -75,3 +80,36 @@ def test_interrupted_write_is_rebuilt(spark):
     want = curation.curate(union(parts[:2], "questions"), union(parts[:2], "answers"),
                            union(parts[:2], "tags"), n=2)
     assert spark_rows(got) == spark_rows(want.answers)
+
+
+def test_untouched_buckets_keep_their_files(spark):
+    folder = tempfile.mkdtemp(prefix="buckets-")
+    # Questions made up for the test, enough for every bucket; then one is removed and one scores more.
+    posts = spark.range(2000).selectExpr("string(id) as id", "'u' as owner_id", "timestamp'2015-01-01' as created_at",
+                                         "id as score", "'sql' as tag")
+    table = maintenance.store_curated_questions(posts, folder)
+    files = lambda: {f"{d}/{f}" for d, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+    before = files()
+    feed = spark.createDataFrame([("7", _t(spark, 2, 1), None, None, True), ("8", _t(spark, 2, 1), 99, None, False)],
+                                 schemas.POST_UPDATES)
+    merged = {r.id: r.score for r in maintenance.merge_feed_into_curated(spark, feed, folder).collect()}
+    assert merged == {str(i): 99 if i == 8 else i for i in range(2000) if i != 7}
+    changed = {os.path.basename(os.path.dirname(f)) for f in before ^ files()}
+    assert changed == {f"bucket={n}" for n in buckets.touched_buckets(feed, "post_id")}
+
+
+def test_emptied_buckets_and_writes_cut_short(spark):
+    folder = tempfile.mkdtemp(prefix="buckets-") + "/t"
+    rows = spark.createDataFrame([("1", "x"), ("2", "y"), (None, "z")], "id string, tag string")
+    read = lambda: {tuple(r) for r in buckets.read_buckets(spark, folder, rows.schema, "id").collect()}
+    assert not buckets.is_whole(spark, folder)
+    buckets.write_buckets(rows.where("false"), folder, "id")
+    assert read() == set() and buckets.is_whole(spark, folder)
+    buckets.write_buckets(rows, folder, "id")
+    assert read() == {("1", "x"), ("2", "y")}
+    buckets.replace_buckets(rows.where("false"), folder, "id", buckets.touched_buckets(rows.where("tag = 'x'"), "id"))
+    assert read() == {("2", "y")}
+    failing = rows.withColumn("tag", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        buckets.replace_buckets(failing, folder, "id", buckets.touched_buckets(rows, "id"))
+    assert not buckets.is_whole(spark, folder)
