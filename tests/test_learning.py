@@ -2,7 +2,9 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from forumlens import jobs
@@ -10,6 +12,7 @@ from forumlens.ml import tagging
 from forumlens.ml.rounds import LinearTagger
 from forumlens.ml.thresholds import choose_thresholds
 from forumlens.ml.topics import question_topics_by_year
+from forumlens.ml.word_vectors import WordVectors
 from forumlens.operators import corpus
 from forumlens.operators.quality import question_rules, rule_counts, split_checked
 from forumlens.plans.corpus_training import LOG, train_from_corpus
@@ -92,6 +95,33 @@ def test_dense_features_of_known_and_unknown_words(spark, stored):
     assert not found["1"].any() and not found["2"].any() and found["3"].any()
 
 
+def test_word_vectors_do_not_depend_on_the_spread_of_texts(spark):
+    rng = random.Random(3)
+    texts = [[f"{kind}{rng.randrange(12)}" for _ in range(rng.randrange(15))] for kind in "abc" for _ in range(60)]
+    docs = spark.createDataFrame([(t,) for t in texts], "tokens array<string>")
+    one, many = (WordVectors("tokens", "mean", 6, 2).fit(docs.repartition(n)) for n in (1, 7))
+    assert one.words == many.words
+    assert np.allclose(one.vectors @ one.vectors.T, many.vectors @ many.vectors.T, atol=1e-6)
+    counts = np.array([[t.count(w) for w in one.words] for t in texts if t], float)
+    idf = np.log((len(texts) + 1) / ((counts > 0).sum(axis=0) + 1))
+    weighted = counts * idf / np.linalg.norm(counts * idf, axis=1, keepdims=True)
+    main = np.linalg.svd(weighted)[2][:3].T * idf[:, None]
+    assert np.allclose(one.vectors[:, :3] @ one.vectors[:, :3].T, main @ main.T, atol=1e-3)
+
+
+@pytest.mark.parametrize("texts", [[["a", "b"], ["b", "c"], ["a", "b"]], [[], ["once"]]])
+def test_stored_word_vectors_of_few_texts(spark, tmp_path, texts):
+    docs = spark.createDataFrame([(t,) for t in texts], "tokens array<string>")
+    model = PipelineModel([WordVectors("tokens", "mean", 5, 2).fit(docs)])
+    model.write().overwrite().save(f"{tmp_path}/model")
+    model.write().overwrite().save(f"{tmp_path}/model")
+    odd = spark.createDataFrame([(["a", "unknown"],), ([],), (["b", "b"],)], "tokens array<string>")
+    before, after = ([r.mean.toArray().tolist() for r in m.transform(odd).collect()]
+                     for m in (model, PipelineModel.load(f"{tmp_path}/model")))
+    assert before == after and {len(v) for v in before} == {5} and not any(before[1])
+    assert all(v[3:] == [0, 0] for v in before)
+
+
 def test_planted_topics_are_found(spark):
     rng = random.Random(2)
     kinds = [[f"{name}{i}" for i in range(30)] for name in ("fish", "car", "moon")]
