@@ -8,7 +8,7 @@ branch and bound looks for a better one. A branch completes a sequence with the
 longest piece left and uses that filling as often as the histogram allows, then
 less often. Only undominated fillings are tried, those that waste least first, and
 a branch is left when the room it must waste is too much to beat the best packing
-so far. Which sums the pieces can reach is kept as bits of whole numbers, so no
+so far. Nor is a filling tried that an exchange of pieces turns into one tried before. Which sums the pieces can reach is kept as bits of whole numbers, so no
 filling is tried in vain. Every piece then finds its place from its rank among the
 pieces of its length.
 """
@@ -196,6 +196,7 @@ class Branch:
     times: int = 0
     rest: int = 0
     tried: set[frozenset] = field(default_factory=set)
+    done: list[dict[int, int]] = field(default_factory=list)  # pieces beside the longest in the fillings used before
 
 
 def plan(histogram: dict[int, int], capacity: int = CAPACITY, steps: int = STEPS) -> list[Place]:
@@ -212,6 +213,9 @@ def plan(histogram: dict[int, int], capacity: int = CAPACITY, steps: int = STEPS
             stock.take(branch.filling, -branch.times)
             lost -= branch.rest * branch.times
             branch.times -= 1
+            if not branch.times:
+                longest = max(branch.filling)
+                branch.done.append({**branch.filling, longest: branch.filling[longest] - 1})
         spare = (fewest - 1) * capacity - total - lost  # room to waste in a packing that beats the best
         if not branch.times:
             branch.filling, branch.rest = next(branch.fillings, ({}, 0))
@@ -220,7 +224,7 @@ def plan(histogram: dict[int, int], capacity: int = CAPACITY, steps: int = STEPS
                 tried -= branch.tried
                 path.pop()
                 continue
-            if key in tried or stock.dominated(branch.filling, branch.rest):
+            if key in tried or exchangeable(branch.filling, path[:-1]) or stock.dominated(branch.filling, branch.rest):
                 continue
             tried.add(key)
             branch.tried.add(key)
@@ -237,6 +241,15 @@ def plan(histogram: dict[int, int], capacity: int = CAPACITY, steps: int = STEPS
     return places
 
 
+def exchangeable(filling: dict[int, int], path: list[Branch]) -> bool:
+    """Whether ``filling`` holds all pieces that a branch of ``path`` has tried beside its longest piece.
+
+    Exchanged with those that stand there now, which are no longer in all, they give a packing already covered.
+    """
+    return any(all(filling.get(length, 0) >= n for length, n in others.items())
+               for branch in path if branch.done for others in branch.done)
+
+
 def placed(path: list[Branch]) -> list[Place]:
     """Places of all pieces when the filling of each branch is used as often as it says."""
     places, used, sequence = [], Counter(), 0

@@ -80,6 +80,12 @@ def test_search_goes_back_to_fillings_it_has_taken(histogram, fewest):
     assert max(p[4] + p[2] // p[3] for p in places) == fewest
 
 
+def test_search_skips_exchanged_fillings():
+    histogram = {17: 4, 22: 6, 19: 8, 60: 8, 27: 4, 51: 5, 57: 2, 37: 6, 14: 9}
+    places = packing.plan(histogram, 100, steps=2000)
+    assert max(p[4] + p[2] // p[3] for p in places) == 17 == -(-sum(k * n for k, n in histogram.items()) // 100)
+
+
 def test_packing_leaves_no_gap(odd, empty):
     rows = packing.pack(odd, capacity=64).collect()
     sequences = defaultdict(list)
