@@ -1,6 +1,6 @@
 """Connected components of a link table, without gathering links anywhere.
 
-Alternates two rewrites of the links until nothing changes: every vertex hands
+Alternates two rewrites of the links until only stars are left: every vertex hands
 its larger neighbours to its smallest neighbour, then every vertex moves itself
 and its smaller neighbours there. Each rewrite is a grouped minimum and a join,
 so a vertex with very many links is pre-aggregated and its join partition can be
@@ -25,19 +25,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpoint_root(links.sparkSession)
     a, b = (links[name] for name in links.columns[:2])
     links = _state(links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")))
-    while True:
-        links, before = _state(_to_smallest(_larger_to_smallest(links[0]))), links
-        if links[1] == before[1]:
-            break
-    stars = links[0]
-    centres = stars.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
-    return stars.select("node", F.col("other").alias("component")).unionByName(centres)
-
-
-def _state(links: DataFrame) -> tuple[DataFrame, tuple]:
-    """Distinct links in a reliable checkpoint, with a fingerprint that shows whether they changed."""
-    stored = links.distinct().checkpoint()
-    return stored, tuple(stored.agg(F.count("*"), F.sum(F.xxhash64("node", "other") % (1 << 40))).first())
+    while not _are_stars(links):
+        links = _state(_to_smallest(_larger_to_smallest(links)))
+    centres = links.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
+    return links.select("node", F.col("other").alias("component")).unionByName(centres)
+
+
+def _state(links: DataFrame) -> DataFrame:
+    """Distinct links in a reliable checkpoint."""
+    return links.distinct().checkpoint()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every vertex has either one smaller neighbour or only larger ones: then nothing is left to rewrite."""
+    ends = (links.select("node", F.lit(1).alias("smaller"), F.lit(0).alias("larger"))
+            .unionByName(links.select(F.col("other").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger"))))
+    return (ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+            .where("smaller > 0 and smaller + larger > 1").isEmpty())
 
 
 def _larger_to_smallest(links: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ repeats the one before it counts as one common pair, whatever the word.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -63,24 +64,30 @@ def fit(sample: list[tuple[str, int]], seed: int = 1) -> QualityModel:
     if not sample:
         model.weights[:] = 0
         return model
-    docs = []
-    for text, label in sample:
-        slots, uses = np.unique(features(text), return_counts=True)
-        docs.append((slots, (uses / max(1, uses.sum())).astype(np.float32), int(label)))
-    for epoch in range(EPOCHS):
-        rate = RATE * (1 - epoch / EPOCHS)
-        for i in rng.permutation(len(docs)):
-            slots, share, label = docs[i]
-            mean = share @ model.vectors[slots]
-            scores = mean @ model.weights + model.bias
-            error = np.exp(scores - scores.max())
-            error /= error.sum()
-            error[label] -= 1
-            towards = model.weights @ error
-            model.weights -= rate * np.outer(mean, error)
-            model.bias -= 0.1 * rate * error
-            # Shares are small, so vectors take longer steps than the output layer.
-            model.vectors[slots] -= (rate * 40) * np.outer(share, towards)
+    # A text has more slots than characters, so they wait in a file, and memory holds those of one text.
+    with tempfile.TemporaryFile() as kept:
+        docs = []
+        for text, label in sample:
+            slots, uses = np.unique(features(text), return_counts=True)
+            docs.append((kept.tell(), len(slots), int(label)))
+            kept.write(slots.tobytes() + (uses / max(1, uses.sum())).astype(np.float32).tobytes())
+        for epoch in range(EPOCHS):
+            rate = RATE * (1 - epoch / EPOCHS)
+            for i in rng.permutation(len(docs)):
+                start, n, label = docs[i]
+                kept.seek(start)
+                data = kept.read(8 * n)
+                slots, share = np.frombuffer(data, np.int32, n), np.frombuffer(data, np.float32, n, 4 * n)
+                mean = share @ model.vectors[slots]
+                scores = mean @ model.weights + model.bias
+                error = np.exp(scores - scores.max())
+                error /= error.sum()
+                error[label] -= 1
+                towards = model.weights @ error
+                model.weights -= rate * np.outer(mean, error)
+                model.bias -= 0.1 * rate * error
+                # Shares are small, so vectors take longer steps than the output layer.
+                model.vectors[slots] -= (rate * 40) * np.outer(share, towards)
     return model
 
 

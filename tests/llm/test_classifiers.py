@@ -2,6 +2,7 @@
 
 import random
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -33,6 +34,21 @@ def test_quality_of_held_out_texts(odd):
     assert all(r.score == 0.5 for r in quality.score_quality(odd, quality.fit([])).collect())
 
 
+def test_learning_quality_needs_no_more_memory_for_more_texts():
+    rng = random.Random(3)
+    texts = [("".join(rng.choices("abcdefgh ", k=10_000)), i % 2) for i in range(200)]
+
+    def peak(sample):
+        tracemalloc.start()
+        try:
+            quality.fit(sample)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(texts) < peak(texts[:10]) + 2_000_000  # the slots of all 200 texts take over 20 MB
+
+
 def test_toxicity_of_held_out_texts(odd):
     # A made-up insult stem stands for toxic language; its endings differ between the texts.
     def insult(text, rng):

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from forumlens.llm import near_duplicates as near
+from forumlens.llm import components, near_duplicates as near
 from forumlens.llm.components import connected_components
 from forumlens.llm.exact_duplicates import exact_duplicates
 from forumlens.llm.near_duplicates import linked_pairs, near_duplicates
@@ -86,6 +86,13 @@ def test_components_of_chains_stars_and_loops(spark):
     assert got == {i: 0 for i in range(31)} | {i: 100 for i in range(100, 160)}
 
 
+def test_stars_are_not_rewritten(spark, monkeypatch):
+    monkeypatch.setattr(components, "_to_smallest", None)
+    links = [(1, 2), (3, 1), (2, 1), (5, 9), (None, 5)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 5: 5, 9: 5}
+
+
 def test_exact_duplicates_of_odd_rows(odd, empty):
     got = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_duplicates(odd, keep="largest").collect()}
     assert got == {(1, 6, 3, False), (6, 6, 3, True), (2, 3, 2, False), (3, 3, 2, True), (None, None, 1, True),
