@@ -50,7 +50,8 @@ def store_batch(batch: dict[str, DataFrame], store: str, batch_id: str) -> None:
     """Store one arriving batch of raw tables and its tag counts under ``batch_id`` (idempotent)."""
     for name in RAW_TABLES:
         batch[name].write.mode("overwrite").parquet(f"{store}/raw/{name}/batch={batch_id}")
-    counts = (batch["tags"].where(F.col("tag").isNotNull() & (F.col("tag") != ""))
+    tags = _read(batch["tags"].sparkSession, f"{store}/raw/tags/batch={batch_id}", schemas.RAW["tags"])
+    counts = (tags.where(F.col("tag").isNotNull() & (F.col("tag") != ""))
               .groupBy("tag").agg(F.count(F.lit(1)).alias("n_rows")))
     counts.write.mode("overwrite").parquet(f"{store}/state/tag_counts/batch={batch_id}")
 
@@ -69,13 +70,16 @@ def current_top(spark: SparkSession, store: str, n: int = curation.TOP_N) -> Dat
 
 
 def _curate_ids(spark: SparkSession, store: str, top: DataFrame, ids: DataFrame | None) -> dict[str, DataFrame]:
-    """Curated tables from the stored raw rows of ``ids`` (all ids when ``None``)."""
+    """Curated tables from the stored raw rows of ``ids`` (all ids when ``None``).
+
+    All three need the same top-tag rows, two short columns, so these are found once and materialised.
+    """
     q, a, t = (stored_raw(spark, store, name) for name in RAW_TABLES)
     if ids is not None:
         q = q.join(ids.withColumnRenamed("_qid", "id"), "id", "left_semi")
         a = a.join(ids.withColumnRenamed("_qid", "question_id"), "question_id", "left_semi")
         t = t.join(ids.withColumnRenamed("_qid", "question_id"), "question_id", "left_semi")
-    rows = curation.top_tag_rows(t, top)
+    rows = curation.top_tag_rows(t, top).checkpoint(eager=True)
     return {"questions": curation.curated_questions(q, rows),
             "answers": curation.curated_answers(a, q, rows),
             "corpus": curation.tagged_corpus(q, rows)}
@@ -83,16 +87,19 @@ def _curate_ids(spark: SparkSession, store: str, top: DataFrame, ids: DataFrame
 
 def _touched_ids(spark: SparkSession, store: str, batch_id: str,
                  old_top: DataFrame, new_top: DataFrame) -> DataFrame:
-    """Question ids whose curated rows may change with this batch: ``(_qid)``."""
-    before, after = old_top.select("tag"), new_top.select("tag")
-    changed = before.subtract(after).unionByName(after.subtract(before))
-    moved = stored_raw(spark, store, "tags").join(F.broadcast(changed), "tag", "left_semi")
+    """Question ids whose curated rows may change with this batch: ``(_qid)``.
+
+    Earlier batches are read only if a tag entered or left the top set.
+    """
     arrived = {name: _read(spark, f"{store}/raw/{name}/batch={batch_id}", schemas.RAW[name])
                for name in RAW_TABLES}
     ids = (arrived["questions"].select(F.col("id").alias("_qid"))
            .unionByName(arrived["answers"].select(F.col("question_id").alias("_qid")))
-           .unionByName(arrived["tags"].select(F.col("question_id").alias("_qid")))
-           .unionByName(moved.select(F.col("question_id").alias("_qid"))))
+           .unionByName(arrived["tags"].select(F.col("question_id").alias("_qid"))))
+    before, after = ({r.tag for r in top.select("tag").collect()} for top in (old_top, new_top))
+    if changed := before ^ after:
+        moved = curation.filter_tags(stored_raw(spark, store, "tags"), sorted(changed))
+        ids = ids.unionByName(moved.select(F.col("question_id").alias("_qid")))
     return ids.where(F.col("_qid").isNotNull()).distinct()
 
 
@@ -108,6 +115,7 @@ def refresh_curated(spark: SparkSession, store: str, batch_id: str | None = None
     With ``batch_id`` only the ids that batch touches are recomputed; without
     it (or when a stored table is incomplete) everything is rebuilt.
     """
+    checkpoint_root(spark)
     new_top = current_top(spark, store, n)
     complete = path_exists(spark, f"{store}/state/top/_SUCCESS") \
         and all(is_whole(spark, f"{store}/curated/{name}") for name in QUESTION_ID)
@@ -115,7 +123,6 @@ def refresh_curated(spark: SparkSession, store: str, batch_id: str | None = None
         for name, df in _curate_ids(spark, store, new_top, None).items():
             write_buckets(df, f"{store}/curated/{name}", QUESTION_ID[name])
     else:
-        checkpoint_root(spark)
         old_top = spark.read.schema(TOP).parquet(f"{store}/state/top")
         touched = _touched_ids(spark, store, batch_id, old_top, new_top).checkpoint(eager=True)
         buckets = touched_buckets(touched, "_qid")

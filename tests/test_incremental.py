@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forumlens import schemas
 from forumlens.operators import curation
-from forumlens.plans import maintenance
+from forumlens.plans import incremental, maintenance
 from forumlens.plans.incremental import apply_batch
 from forumlens.sources import buckets
 
@@ -71,6 +71,40 @@ def test_batches_equal_one_run(spark):
     assert spark_rows(again) == spark_rows(want.answers)
 
 
+def test_rows_without_keys_repeats_and_empty_batches(spark):
+    # Rows made up for the test: ids, times and tags are missing or come twice; the last batch is empty.
+    one, two, _ = batches(spark)
+    odd = {"questions": [(None, "u1", None, None, 1, None, None), ("1", None, None, None, None, None, None)],
+           "answers": [(None, None, _t(spark, 4, 1), "1", None, None), ("15", "u1", _t(spark, 4, 1), None, 1, None)],
+           "tags": [(None, "x"), ("1", None), ("1", ""), ("5", "x"), ("1", "x")]}
+    two = {name: two[name].unionByName(spark.createDataFrame(rows * 2, schemas.RAW[name])) for name, rows in odd.items()}
+    parts, store = [one, two, {name: df.where("false") for name, df in one.items()}], tempfile.mkdtemp(prefix="incremental-")
+    for n in range(1, 4):
+        apply_batch(spark, parts[n - 1], store, str(n), n=2)
+        want = curation.curate(*(union(parts[:n], name) for name in ("questions", "answers", "tags")), n=2)
+        for name in ("questions", "answers", "corpus"):
+            rows = getattr(want, name).where(f"{incremental.QUESTION_ID[name]} is not null")
+            assert spark_rows(incremental.stored_curated(spark, store, name)) == spark_rows(rows)
+
+
+def test_tags_are_read_once_a_batch(spark, monkeypatch):
+    one, two, _ = batches(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    one["tags"] = spark.createDataFrame(one["tags"].rdd.map(counted), schemas.TAGS)
+    store, curated, curate = tempfile.mkdtemp(prefix="incremental-"), [], incremental._curate_ids
+    monkeypatch.setattr(incremental, "_curate_ids", lambda *args: curated.append(curate(*args)) or curated[-1])
+    apply_batch(spark, one, store, "1", n=2)
+    apply_batch(spark, two, store, "2", n=2)
+    assert read.value == 3
+    assert len(curated) == 2
+    assert not [f for tables in curated for df in tables.values() for f in df.inputFiles() if "/raw/tags/" in f]
+
+
 def test_interrupted_write_is_rebuilt(spark):
     parts = batches(spark)
     store = tempfile.mkdtemp(prefix="incremental-")
