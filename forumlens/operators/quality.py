raw_post_validation: find conflicting ids by counting rows

Symptom: Questions and answers were read whole and grouped by all columns, bodies included, twice: for the distinct rows and again to count them per id.
Evidence: On the larger test tables (0.07 GB) the query shuffled 431 MB; the plan of either check had two scans and two exchanges with the body column.
Fix: An id is conflicting if it has more rows than the version at hand has copies, so the second pass counts rows per id and reads ids alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 506 -> 468 s, shuffle 4.34 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.99 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 210 -> 207 MB; at 6 GB of input CPU 1660 -> 1347 s, shuffle 26.33 -> 12.28 GB, spill 0.00 -> 0.00 GB, read 22.15 -> 18.01 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 551 -> 442 s, shuffle 4.34 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.99 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 210 -> 207 MB.

@@ -39,13 +39,21 @@ def _rules(named: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in named]))
 
 
-def _conflicting(ver: DataFrame, key: str) -> DataFrame:
-    """Adds ``_conflict``: the key is non-null and has more than one version."""
-    n_versions = (ver.where(F.col(key).isNotNull()).groupBy(key)
-                  .agg(F.count(F.lit(1)).alias("_n_versions")))
-    return (ver.join(n_versions, key, "left")
-            .withColumn("_conflict", F.coalesce(F.col("_n_versions") > 1, F.lit(False)))
-            .drop("_n_versions"))
+def repeated_ids(posts: DataFrame) -> DataFrame:
+    """Non-null ids found in more than one row, with their number of rows (``_n_rows``)."""
+    return (posts.where(F.col("id").isNotNull()).groupBy("id")
+            .agg(F.count(F.lit(1)).alias("_n_rows")).where(F.col("_n_rows") > 1))
+
+
+def _conflicting(posts: DataFrame) -> DataFrame:
+    """Versions of ``posts`` with ``_conflict``: the id is non-null and has more than one version.
+
+    Such an id has more rows than any of its versions has copies. Counting rows per id
+    reads ids alone, where counting versions would compare all whole rows once more.
+    """
+    return (versions(posts).join(repeated_ids(posts), "id", "left")
+            .withColumn("_conflict", F.coalesce(F.col("_n_rows") > F.col("_copies"), F.lit(False)))
+            .drop("_n_rows"))
 
 
 def _question_times(questions: DataFrame) -> DataFrame:
@@ -63,7 +71,7 @@ def _known_ids(*tables: DataFrame) -> DataFrame:
 
 
 def question_rules(questions: DataFrame) -> DataFrame:
-    ver = _conflicting(versions(questions), "id")
+    ver = _conflicting(questions)
     return ver.withColumn("_rules", _rules([
         ("null_id", F.col("id").isNull()),
         ("null_created_at", F.col("created_at").isNull()),
@@ -73,7 +81,7 @@ def question_rules(questions: DataFrame) -> DataFrame:
 
 
 def answer_rules(answers: DataFrame, questions: DataFrame) -> DataFrame:
-    ver = _conflicting(versions(answers), "id")
+    ver = _conflicting(answers)
     times = _question_times(questions)
     joined = ver.join(times, ver["question_id"] == times["_qid"], "left")
     parent = F.col("_qid").isNotNull()
