raw_post_validation: store repeated ids before checking posts

Symptom: Questions and answers were shuffled by id with their bodies, only to mark the few ids that have different rows.
Evidence: On the larger test tables (0.07 GB) the query shuffled 316 MB; whole rows went through two exchanges for questions and three for answers, as the planner couldn't know that about one id in a hundred is repeated.
Fix: The ids of more than one row are written first, so their size is known and they are broadcast while under the planner's threshold; a larger list is joined by a shuffle, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 506 -> 468 s, shuffle 4.34 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.99 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 210 -> 207 MB; at 6 GB of input CPU 1660 -> 1347 s, shuffle 26.33 -> 12.28 GB, spill 0.00 -> 0.00 GB, read 22.15 -> 18.01 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 551 -> 442 s, shuffle 4.34 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.99 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 210 -> 207 MB.

@@ -304,26 +304,36 @@ def raw_post_validation(spark: SparkSession, root: str, out: str | None = None)
     The checked versions of each table are computed once and written (whole
     rows with bodies do not belong in memory); the quarantine (every
     offending row with its rules), the clean copy and the counts are
-    all read from that written table. The four tables are checked as
-    concurrent jobs.
+    all read from that written table. Ids of more than one row are stored
+    before that: they are few, and when the planner knows their size, it
+    need not shuffle whole rows by id to find conflicting ones. The four
+    tables are checked as concurrent jobs.
     """
     f = Forum(spark, root)
     out = out or work_dir(spark, "raw_post_validation")
     counts = None
-    checked = {
-        "questions": quality.question_rules(f.questions),
-        "answers": quality.answer_rules(f.answers, f.questions),
-        "tags": quality.tag_rules(f.tags, f.questions),
-        "post_updates": quality.post_update_rules(f.post_updates, f.questions, f.answers),
+
+    def stored(df: DataFrame, path: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out}/{path}")
+        return spark.read.parquet(f"{out}/{path}")
+
+    def repeated(name: str, posts: DataFrame) -> DataFrame:
+        return stored(quality.repeated_ids(posts), f"repeated/{name}")
+
+    rules = {
+        "questions": lambda: quality.question_rules(f.questions, repeated("questions", f.questions)),
+        "answers": lambda: quality.answer_rules(f.answers, f.questions, repeated("answers", f.answers)),
+        "tags": lambda: quality.tag_rules(f.tags, f.questions),
+        "post_updates": lambda: quality.post_update_rules(f.post_updates, f.questions, f.answers),
     }
-    def check(name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{out}/checked/{name}")
-        split = quality.split_checked(spark.read.parquet(f"{out}/checked/{name}"))
+
+    def check(name: str) -> None:
+        split = quality.split_checked(stored(rules[name](), f"checked/{name}"))
         split.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
         split.clean.write.mode("overwrite").parquet(f"{out}/clean/{name}")
 
-    run_concurrently([lambda name=name, df=df: check(name, df) for name, df in checked.items()])
-    for name in checked:
+    run_concurrently([lambda name=name: check(name) for name in rules])
+    for name in rules:
         part = quality.rule_counts(name, spark.read.parquet(f"{out}/quarantine/{name}"))
         counts = part if counts is None else counts.unionByName(part)
     return counts

@@ -45,13 +45,13 @@ def repeated_ids(posts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_n_rows")).where(F.col("_n_rows") > 1))
 
 
-def _conflicting(posts: DataFrame) -> DataFrame:
+def _conflicting(posts: DataFrame, repeated: DataFrame | None) -> DataFrame:
     """Versions of ``posts`` with ``_conflict``: the id is non-null and has more than one version.
 
     Such an id has more rows than any of its versions has copies. Counting rows per id
     reads ids alone, where counting versions would compare all whole rows once more.
     """
-    return (versions(posts).join(repeated_ids(posts), "id", "left")
+    return (versions(posts).join(repeated_ids(posts) if repeated is None else repeated, "id", "left")
             .withColumn("_conflict", F.coalesce(F.col("_n_rows") > F.col("_copies"), F.lit(False)))
             .drop("_n_rows"))
 
@@ -70,8 +70,9 @@ def _known_ids(*tables: DataFrame) -> DataFrame:
     return ids.distinct()
 
 
-def question_rules(questions: DataFrame) -> DataFrame:
-    ver = _conflicting(questions)
+def question_rules(questions: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Versions of questions with their rules; ``repeated`` may give their :func:`repeated_ids`, if already stored."""
+    ver = _conflicting(questions, repeated)
     return ver.withColumn("_rules", _rules([
         ("null_id", F.col("id").isNull()),
         ("null_created_at", F.col("created_at").isNull()),
@@ -80,8 +81,9 @@ def question_rules(questions: DataFrame) -> DataFrame:
     ])).drop("_conflict")
 
 
-def answer_rules(answers: DataFrame, questions: DataFrame) -> DataFrame:
-    ver = _conflicting(answers)
+def answer_rules(answers: DataFrame, questions: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Versions of answers with their rules; ``repeated`` may give their :func:`repeated_ids`, if already stored."""
+    ver = _conflicting(answers, repeated)
     times = _question_times(questions)
     joined = ver.join(times, ver["question_id"] == times["_qid"], "left")
     parent = F.col("_qid").isNotNull()

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from forumlens import schemas
+from forumlens import jobs, schemas
 from forumlens.operators import quality
 
+from support import data_dir
+
 
 @pytest.fixture
 def posts(spark, tmp_path):
@@ -19,6 +21,10 @@ def posts(spark, tmp_path):
     return str(tmp_path)
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def rules(spark, folder, name):
     questions, table = (spark.read.schema(schemas.RAW[t]).parquet(f"{folder}/{t}.parquet") for t in ("questions", name))
     return quality.question_rules(table) if name == "questions" else quality.answer_rules(table, questions)
@@ -34,5 +40,21 @@ def test_conflicting_ids(spark, posts, name):
 
 @pytest.mark.parametrize("name", ["questions", "answers"])
 def test_whole_rows_are_read_once(spark, posts, name):
-    plan = rules(spark, posts, name)._jdf.queryExecution().executedPlan().toString()
-    assert len(re.findall(r"FileScan parquet \[[^]]*\bbody#", plan)) == 1
+    assert len(re.findall(r"FileScan parquet \[[^]]*\bbody#", plan(rules(spark, posts, name)))) == 1
+
+
+def test_few_repeated_ids_are_joined_without_a_shuffle(spark, tmp_path, monkeypatch):
+    plans, question_rules = [], quality.question_rules
+
+    def seen(*args):
+        plans.append(plan(checked := question_rules(*args)))
+        return checked
+
+    monkeypatch.setattr(quality, "question_rules", seen)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # less than the questions, more than their repeated ids
+    try:
+        jobs.raw_post_validation(spark, data_dir("sf0.01"), str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
